@@ -95,7 +95,10 @@ def aggregate_members(members: DataFrame) -> DataFrame:
 def _flights_agg_writer(members_path: str, agg_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(minute_members(batch), members_path, batch_id, partition_by=("hour",))
+        # Member rows are sorted by hour, so Parquet statistics let later
+        # reads of a few hours skip most files.
+        members_now = minute_members(batch).sortWithinPartitions("hour")
+        write_batch(members_now, members_path, batch_id)
         # Only the hours this batch touched change; they are recomputed from
         # all member rows of those hours and replace their partitions.
         written = spark.read.parquet(members_path).where(F.col("batch_id") == batch_id)
@@ -108,7 +111,8 @@ def _flights_agg_writer(members_path: str, agg_path: str):
         )
         fresh = aggregate_members(members).withColumn("hour", _hour_key("time_bucket"))
         (
-            fresh.write.mode("overwrite")
+            fresh.repartition("hour")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("hour")
             .parquet(agg_path)
