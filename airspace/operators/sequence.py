@@ -34,13 +34,16 @@ def previous_in_key(
     """
     keys, values = list(keys), list(values)
     carried = [t, *values]
-    d = df.withColumn(_DAY, utc_day(t))
+    base = df.withColumn(_DAY, utc_day(t))
     w = Window.partitionBy(*keys, _DAY).orderBy(t)
+    d = base
     for c in carried:
         d = d.withColumn(f"_in_{c}", F.lag(c).over(w))
 
-    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(t))
-    days = d.groupBy(*keys, _DAY).agg(last.alias("_last"))
+    # The day summary comes from the input rows, not the windowed ones, so
+    # the window stage is computed once.
+    last = F.max(F.struct(*[F.col(c).alias(c) for c in carried]))
+    days = base.groupBy(*keys, _DAY).agg(last.alias("_last"))
     wd = Window.partitionBy(*keys).orderBy(_DAY)
     days = days.select(*keys, _DAY, F.lag("_last").over(wd).alias("_prev_day_last"))
 

@@ -17,7 +17,9 @@ def _plan(df) -> str:
 
 
 def test_ingest_is_narrow_and_jvm_only(spark, sf001):
-    plan = _plan(feeds.parse_positions(spark, sf001)) + _plan(feeds.flatten_runways(spark, sf001))
+    flights = spark.read.parquet(f"{sf001}/flight_messages.parquet")
+    pages = spark.read.parquet(f"{sf001}/airport_messages.parquet")
+    plan = _plan(I.parse_positions(flights)) + _plan(I.runways_from_feed(pages))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
