@@ -9,6 +9,8 @@ record or item disappears instead of failing the job.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -187,6 +189,21 @@ def runways_from_feed(messages: DataFrame) -> DataFrame:
     return flatten_runways(parse_airport_feed(messages)).select(*RUNWAY_COLUMNS)
 
 
+def reshape_json(df: DataFrame, paths: dict[str, str], c: str = "json_value", alias: str = "payload") -> DataFrame:
+    """Extract named JSON paths and re-emit them together as one compact JSON object.
+
+    ``paths`` maps each output key to a JSONPath such as ``$.time``; values
+    keep their JSON type, and a missing path is written as ``null``.
+    """
+    doc = F.try_parse_json(F.col(c))
+    parts = []
+    for i, (key, path) in enumerate(paths.items()):
+        parts.append(F.lit(("{" if i == 0 else ",") + json.dumps(key) + ":"))
+        parts.append(F.coalesce(F.to_json(F.try_variant_get(doc, path, "variant")), F.lit("null")))
+    parts.append(F.lit("}"))
+    return df.withColumn(alias, F.concat(*parts))
+
+
 def reshape_flight_messages(messages: DataFrame) -> DataFrame:
     """Each record that is one valid JSON object, re-emitted as ``{"time", "states"}``.
 

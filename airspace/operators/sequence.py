@@ -24,17 +24,22 @@ from airspace.functions.timeparts import utc_day
 _DAY = "_seq_day"
 
 
+def _with_day(df: DataFrame, t: str) -> DataFrame:
+    return df if _DAY in df.columns else df.withColumn(_DAY, utc_day(t))
+
+
 def previous_in_key(
-    df: DataFrame, keys: Sequence[str], t: str, values: Sequence[str] = ()
+    df: DataFrame, keys: Sequence[str], t: str, values: Sequence[str] = (), keep_day: bool = False
 ) -> DataFrame:
     """Add ``prev_<t>`` and ``prev_<v>``: the row at the previous ``t`` of the same key.
 
     ``df`` must hold at most one row per (keys, t).  The first row of a key
-    gets NULLs.
+    gets NULLs.  With ``keep_day`` the day bucket column stays, so a
+    following ``running_sum`` reuses the same partitioning.
     """
     keys, values = list(keys), list(values)
     carried = [t, *values]
-    base = df.withColumn(_DAY, utc_day(t))
+    base = _with_day(df, t)
     w = Window.partitionBy(*keys, _DAY).orderBy(t)
     d = base
     for c in carried:
@@ -55,7 +60,8 @@ def previous_in_key(
             f"prev_{c}",
             F.when(first_of_day, F.col(f"_prev_day_last.{c}")).otherwise(F.col(f"_in_{c}")),
         )
-    return out.drop(_DAY, "_prev_day_last", *[f"_in_{c}" for c in carried])
+    dropped = ["_prev_day_last", *[f"_in_{c}" for c in carried]]
+    return out.drop(*dropped) if keep_day else out.drop(_DAY, *dropped)
 
 
 def running_sum(
@@ -67,7 +73,7 @@ def running_sum(
     row's own weight is part of its sum.
     """
     keys = list(keys)
-    d = df.withColumn(_DAY, utc_day(t))
+    d = _with_day(df, t)
     w = Window.partitionBy(*keys, _DAY).orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.sum(weight).over(w))
 

@@ -8,17 +8,30 @@ never funnels into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airspace.functions.ordering import first_per_key
-from airspace.functions.timeparts import seconds_between, utc_minute
+from airspace.functions.timeparts import seconds_between, utc_hour, utc_minute
 from airspace.operators.sequence import previous_in_key
 from airspace.schemas import POSITION_COLUMNS
 
 ALL = "All"
 
 
+def _by_aircraft(df: DataFrame) -> DataFrame:
+    """Sort by ``icao24`` (NULLs last), with time and position as tiebreaks.
+
+    The order among equal ``icao24`` is free, but a global sort range-
+    partitions on the whole sort key: the tiebreaks let Spark split one
+    very busy aircraft over many tasks instead of one.
+    """
+    return df.orderBy(
+        F.asc_nulls_last("icao24"), F.asc("ingestion_time"), F.asc_nulls_last("longitude"),
+        F.asc_nulls_last("latitude"),
+    )
+
+
 def _active(value: str | None) -> bool:
     return value is not None and value != ALL
 
@@ -67,7 +80,7 @@ def latest_snapshot(pos: DataFrame, country: str | None = None, callsign: str |
     batch gives no row.
     """
     rows = filter_selection(_at_latest(pos), country, callsign)
-    return rows.select(*POSITION_COLUMNS).orderBy(F.asc_nulls_last("icao24"))
+    return _by_aircraft(rows.select(*POSITION_COLUMNS))
 
 
 LATEST_PER_AIRCRAFT_COLUMNS = [
@@ -91,9 +104,7 @@ def latest_per_aircraft(pos: DataFrame, country: str | None = None, callsign: st
 
 def position_history(pos: DataFrame, country: str | None = None, callsign: str | None = None) -> DataFrame:
     """Every row that passes the selection, at any time, ordered by ``icao24`` (NULLs last)."""
-    return filter_selection(pos, country, callsign).select(*POSITION_COLUMNS).orderBy(
-        F.asc_nulls_last("icao24")
-    )
+    return _by_aircraft(filter_selection(pos, country, callsign).select(*POSITION_COLUMNS))
 
 
 def position_sample(pos: DataFrame, n: int = 50) -> DataFrame:
@@ -199,3 +210,16 @@ def feed_gaps(pos: DataFrame, min_gap_seconds: float = 60.0) -> DataFrame:
         F.col("ingestion_time").alias("gap_end"),
         gap.alias("gap_seconds"),
     )
+
+
+def position_source_mix(pos: DataFrame) -> DataFrame:
+    """Per UTC hour and country (NULL a group): reports per position source and their share.
+
+    Sources are 0 ADS-B, 1 ASTERIX, 2 MLAT, 3 FLARM, NULL unknown.  The share
+    window runs over the aggregated rows, at most five per group.
+    """
+    counts = pos.groupBy(utc_hour("ingestion_time").alias("hour"), "origin_country", "position_source").agg(
+        F.count(F.lit(1)).alias("reports")
+    )
+    total = F.sum("reports").over(Window.partitionBy("hour", "origin_country"))
+    return counts.withColumn("share", F.col("reports") / total)

@@ -220,3 +220,20 @@ d AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY distance_km, api_id) AS k FROM d)
 SELECT icao24, longitude, latitude, api_id, distance_km FROM r WHERE k = 1
 """
+
+
+def callsign_operator_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator and day: reports of its aircraft flown under another callsign prefix."""
+    return R.callsign_operator_mismatch(_pos(spark, root), _registry(spark, root))
+
+
+CALLSIGN_OPERATOR_MISMATCH_SQL = """
+WITH r AS (SELECT lower(icao24) AS k, min(operator_icao) AS operator_icao FROM aircraft_registry
+           WHERE operator_icao IS NOT NULL GROUP BY 1),
+p AS (SELECT lower(icao24) AS k, CAST(ingestion_time AS DATE) AS day, NULLIF(trim(callsign, ' '), '') AS c
+      FROM flight_positions WHERE icao24 IS NOT NULL)
+SELECT p.day, r.operator_icao, count(*) AS reports,
+       count(*) FILTER (WHERE p.c IS NOT NULL AND NOT starts_with(p.c, r.operator_icao)) AS mismatched,
+       CAST(count(*) FILTER (WHERE p.c IS NOT NULL AND NOT starts_with(p.c, r.operator_icao)) AS DOUBLE) / count(*) AS share
+FROM p JOIN r ON p.k = r.k GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ from airspace.operators import geo as G
 from airspace.operators import quality as Q
 from airspace.operators import reference as R
 from airspace.operators import traffic as T
-from airspace.plans.workspace import job_dir
+from airspace.plans.workspace import run_dir
 from airspace.sources.tables import read_table, table_path
 
 
@@ -84,8 +84,8 @@ SELECT * FROM (
 
 def flights_agg(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the per-minute, per-country aggregate; returns the stored table."""
-    out = job_dir(spark, "flights_agg", table_path(root, "flight_positions")) + "/table"
-    T.flights_agg(_pos(spark, root)).write.mode("overwrite").parquet(out)
+    out = run_dir(spark, "flights_agg", table_path(root, "flight_positions")) + "/table"
+    T.flights_agg(_pos(spark, root)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -127,3 +127,15 @@ def dedupe_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEDUPE_POSITIONS_SQL = "SELECT DISTINCT * FROM flight_positions"
+
+
+def position_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reports per position source, per country and hour."""
+    return T.position_source_mix(_pos(spark, root))
+
+
+POSITION_SOURCE_MIX_SQL = """
+WITH c AS (SELECT date_trunc('hour', ingestion_time) AS hour, origin_country, position_source, count(*) AS reports
+           FROM flight_positions GROUP BY 1, 2, 3)
+SELECT *, CAST(reports AS DOUBLE) / sum(reports) OVER (PARTITION BY hour, origin_country) AS share FROM c
+"""

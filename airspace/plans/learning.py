@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from airspace.operators import models as M
-from airspace.plans.workspace import job_dir
+from airspace.plans.workspace import run_dir
 from airspace.sources.tables import read_table, table_path
 
 
@@ -19,10 +19,10 @@ def on_ground_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Learn the on-ground flag, save the model and its held-out accuracy, fill missing flags."""
     pos = _pos(spark, root)
     fitted = M.train_on_ground_classifier(pos)
-    work = job_dir(spark, "on_ground_classifier", table_path(root, "flight_positions"))
-    fitted.model.write().overwrite().save(f"{work}/model")
+    work = run_dir(spark, "on_ground_classifier", table_path(root, "flight_positions"))
+    fitted.model.write().save(f"{work}/model")
     report = {"held_out_accuracy": fitted.held_out_accuracy, "held_out_rows": fitted.held_out_rows}
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(f"{work}/metrics")
+    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(f"{work}/metrics")
     return M.fill_on_ground(pos, fitted)
 
 

@@ -8,6 +8,8 @@ finds its checkpoints again.  Each job and input gets its own folder.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,9 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over ``source`` (outputs, checkpoints, models)."""
     tag = hashlib.sha1(f"{__version__}|{source}".encode()).hexdigest()[:12]
     return f"{workspace_root(spark)}/airspace/{job}/{tag}"
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of ``job``, so a run never overwrites an earlier one."""
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return f"{job_dir(spark, job, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"

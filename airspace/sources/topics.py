@@ -101,3 +101,8 @@ def publish(records: DataFrame, target: KafkaTopic | FolderTopic) -> None:
 def decoded(records: DataFrame) -> DataFrame:
     """Broker records with ``key`` and ``value`` read back as text."""
     return records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def kafka_publish(rows: DataFrame, servers: str, topic: str, key: str | None = None) -> None:
+    """Serialise rows as JSON records keyed by ``key`` and publish them to a Kafka topic."""
+    publish(to_records(rows, key), KafkaTopic(servers, topic))

@@ -10,8 +10,10 @@ which Spark records in the offset log, so a retried batch gets the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airspace.functions.timeparts import utc_day
 from airspace.operators.ingest import (
     flatten_airports,
     flatten_runways,
@@ -25,6 +27,14 @@ from airspace.streaming.sinks import counted_writer, write_batch
 DEFAULT_TRIGGER = "10 seconds"
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """Repartition a micro-batch that arrived in fewer splits than the cluster has cores."""
+    target = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < target:
+        return batch.repartition(target)
+    return batch
+
+
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -45,10 +55,19 @@ def start_flight_ingest(
     Rows are appended per micro-batch; each batch's row count, or its write
     error, goes to the log at ``log_path``.  A failed write stops the query.
     """
-    rows = stamp_ingestion(parse_positions(messages)).select(*POSITION_COLUMNS)
-    writer = rows.writeStream.foreachBatch(counted_writer(positions_path, log_path)).option(
-        "checkpointLocation", checkpoint
-    )
+    # The batch time is stamped in the streaming plan, where Spark fixes it
+    # per batch in the offset log; parsing runs inside the batch so that a
+    # narrow source can be spread over the cluster first.
+    stamped = stamp_ingestion(messages.select("json_value"))
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        rows = parse_positions(_spread(batch), keep=("ingestion_time",)).select(*POSITION_COLUMNS)
+        # Partitioned by UTC day, then batch: readers of a day range prune
+        # the rest, and a retried batch replaces only its own folder.
+        return rows.withColumn("day", F.date_format(utc_day("ingestion_time"), "yyyy-MM-dd"))
+
+    sink = counted_writer(positions_path, log_path, prepare=prepare, partition_by=("day",))
+    writer = stamped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, trigger, available_now).start()
@@ -57,7 +76,7 @@ def start_flight_ingest(
 def _airport_batch_writer(airports_path: str, runways_path: str):
     def run(pages: DataFrame, batch_id: int) -> None:
         # The parsed documents feed two tables; keep them for the second write.
-        docs = parse_airport_feed(pages).persist()
+        docs = parse_airport_feed(_spread(pages)).persist()
         try:
             write_batch(flatten_airports(docs).select(*AIRPORT_COLUMNS), airports_path, batch_id)
             write_batch(flatten_runways(docs).select(*RUNWAY_COLUMNS), runways_path, batch_id)

@@ -38,6 +38,7 @@ def counted_writer(
     path: str,
     log_path: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends a batch and logs its row count.
 
@@ -52,7 +53,7 @@ def counted_writer(
         obs = Observation(f"rows_{batch_id}")
         observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
-            write_batch(observed, path, batch_id)
+            write_batch(observed, path, batch_id, partition_by)
             n, error = int(obs.get["rows"]), None
         except Exception as exc:
             n, error = None, f"{type(exc).__name__}: {exc}"[:2000]
