@@ -8,6 +8,7 @@ finds its checkpoints again.  Each job and input gets its own folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import time
 import uuid
 
@@ -17,8 +18,16 @@ from airspace import __version__
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    A cluster must name a shared folder.  A local session (``local[...]``
+    master, one machine) that names none gets a scratch folder of its own.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="airspace-local-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
