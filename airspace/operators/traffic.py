@@ -62,8 +62,8 @@ def latest_ingestion_time(pos: DataFrame) -> DataFrame:
     return pos.agg(F.max("ingestion_time").alias("latest_ingestion_time"))
 
 
-def _at_latest(pos: DataFrame) -> DataFrame:
-    """Rows of the most recent batch.
+def latest_batch(pos: DataFrame) -> DataFrame:
+    """Rows of the most recent batch, unsorted.
 
     The maximum is an uncorrelated scalar subquery, so the equality is a plain
     filter: no shuffle touches the position rows, and Parquet row-group
@@ -79,7 +79,7 @@ def latest_snapshot(pos: DataFrame, country: str | None = None, callsign: str |
     The latest time ignores the selection: an aircraft missing from the last
     batch gives no row.
     """
-    rows = filter_selection(_at_latest(pos), country, callsign)
+    rows = filter_selection(latest_batch(pos), country, callsign)
     return _by_aircraft(rows.select(*POSITION_COLUMNS))
 
 
@@ -96,7 +96,7 @@ def latest_per_aircraft(pos: DataFrame, country: str | None = None, callsign: st
     longitude, latitude, baro_altitude, velocity wins, ascending with NULLs
     last.
     """
-    rows = filter_selection(_at_latest(pos), country, callsign)
+    rows = filter_selection(latest_batch(pos), country, callsign)
     order = [(c, "asc") for c in LATEST_PER_AIRCRAFT_COLUMNS[1:7]]
     best = first_per_key(rows, ["icao24"], order, payload=LATEST_PER_AIRCRAFT_COLUMNS[1:])
     return best.select(*LATEST_PER_AIRCRAFT_COLUMNS).orderBy(F.asc_nulls_last("icao24"))
@@ -171,7 +171,7 @@ def _airborne(c: str = "on_ground") -> Column:
 
 def active_flights_by_country(pos: DataFrame) -> DataFrame:
     """Distinct airborne aircraft per country (NULL a group) in the latest batch."""
-    latest = _at_latest(pos).where(_airborne())
+    latest = latest_batch(pos).where(_airborne())
     return latest.groupBy("origin_country").agg(F.count_distinct("icao24").alias("active_flights"))
 
 
