@@ -24,6 +24,17 @@ from airspace.functions.timeparts import utc_day
 _DAY = "_seq_day"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a reduced table to the checkpoint folder and continue from it.
+
+    The per-(key, time) tables below feed several branches of one plan;
+    without a cut each branch would rescan and re-aggregate the raw rows.
+    The checkpoint is reliable storage, so a lost executor costs a re-read,
+    not a recomputation from the source.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _with_day(df: DataFrame, t: str) -> DataFrame:
     return df if _DAY in df.columns else df.withColumn(_DAY, utc_day(t))
 
@@ -99,7 +110,7 @@ def row_sequence(
     """
     w = Window.partitionBy(key, t).orderBy(*[F.asc_nulls_last(c) for c in tiebreak])
     local = rows.withColumn("_rn", F.row_number().over(w))
-    counts = rows.groupBy(key, t).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(rows.groupBy(key, t).agg(F.count(F.lit(1)).alias("_n")))
     offsets = running_sum(counts, [key], t, "_n", "_before", inclusive=False).drop("_n")
     seq = local.join(offsets, [key, t], "inner")
     return seq.withColumn(out, (F.col("_before") + F.col("_rn")).cast("int")).drop("_rn", "_before")
