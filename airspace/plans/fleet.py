@@ -237,3 +237,24 @@ SELECT p.day, r.operator_icao, count(*) AS reports,
        CAST(count(*) FILTER (WHERE p.c IS NOT NULL AND NOT starts_with(p.c, r.operator_icao)) AS DOUBLE) / count(*) AS share
 FROM p JOIN r ON p.k = r.k GROUP BY 1, 2
 """
+
+
+def airport_proximity_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and aircraft within 10 km of each airport, per UTC hour."""
+    return G.airport_proximity_traffic(_pos(spark, root), read_table(spark, root, "airports"), 10.0)
+
+
+AIRPORT_PROXIMITY_TRAFFIC_SQL = """
+WITH a AS (
+  SELECT api_id, latitude AS alat, longitude AS alon FROM (
+    SELECT *, row_number() OVER (PARTITION BY api_id ORDER BY version DESC NULLS LAST,
+             updated_at DESC NULLS LAST, latitude, longitude) AS k
+    FROM airports WHERE api_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+  WHERE k = 1),
+p AS (SELECT icao24, ingestion_time, latitude, longitude FROM flight_positions
+      WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT a.api_id, date_trunc('hour', p.ingestion_time) AS hour, count(*) AS reports, count(DISTINCT p.icao24) AS aircraft
+FROM p, a
+WHERE """ + _HAVERSINE.format(lat1="p.latitude", lon1="p.longitude", lat2="a.alat", lon2="a.alon") + """ <= 10.0
+GROUP BY 1, 2
+"""
