@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
@@ -34,6 +35,17 @@ def read_batches(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df.select(*(columns or [c for c in df.columns if c != BATCH]))
 
 
+def batch_rows(spark: SparkSession, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
+    """Rows stored for one batch, counted from the Parquet footers of that batch's files only."""
+    pattern = "/".join([path.rstrip("/"), *["*"] * len(partition_by), f"{BATCH}={int(batch_id)}"])
+    try:
+        return spark.read.option("basePath", path).parquet(pattern).count()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+
+
 def counted_writer(
     path: str,
     log_path: str,
@@ -42,7 +54,7 @@ def counted_writer(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends a batch and logs its row count.
 
-    The count comes from an observed metric of the write itself, so the
+    The count is read from the footers of the files the batch wrote, so the
     batch is computed once.  A failed write is logged with its error and
     re-raised, which stops the query before the batch is committed.
     """
@@ -50,11 +62,9 @@ def counted_writer(
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = prepare(batch) if prepare else batch
-        obs = Observation(f"rows_{batch_id}")
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         try:
-            write_batch(observed, path, batch_id, partition_by)
-            n, error = int(obs.get["rows"]), None
+            write_batch(rows, path, batch_id, partition_by)
+            n, error = batch_rows(spark, path, batch_id, partition_by), None
         except Exception as exc:
             n, error = None, f"{type(exc).__name__}: {exc}"[:2000]
         log = spark.createDataFrame([(n, error)], "rows long, error string")
