@@ -94,3 +94,16 @@ def test_row_sequence_and_first_per_key_match_python(spark, items):
     for k in best:
         cand = sorted(((v is None, v or 0, t) for kk, t, v in rows if kk == k))[0]
         assert best[k] == (cand[2], None if cand[0] else cand[1])
+
+
+def test_salted_lookup_join_equals_broadcast_join(spark, odd):
+    from collections import Counter
+
+    from airspace.operators.reference import enrich_positions
+
+    pos = spark.read.parquet(f"{odd}/flight_positions.parquet")
+    reg = spark.read.parquet(f"{odd}/aircraft_registry.parquet")
+    broadcast = Counter(tuple(r) for r in enrich_positions(pos, reg).collect())
+    salted = Counter(tuple(r) for r in enrich_positions(pos, reg, limit=0).collect())
+    assert salted == broadcast
+    assert sum(salted.values()) == pos.count()
