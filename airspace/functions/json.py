@@ -1,9 +1,8 @@
 """JSON helpers for the raw feeds.
 
 The feeds are parsed with Spark's own JSON functions, which read the text in
-the JVM.  ``get_json_object`` scans a document to its end, so a truncated or
-malformed document gives NULL; it stops at the end of the top-level value, so
-trailing text after a closed object is caught by ``closes_cleanly``.
+the JVM.  ``get_json_object`` stops at the end of the first top-level value,
+so a document is first checked whole by ``is_valid_json``.
 """
 
 from pyspark.sql import Column
@@ -17,43 +16,45 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def closes_cleanly(c) -> Column:
-    """An object or array document ends with the bracket that opens it."""
-    c = _c(c)
-    head = F.substring(F.ltrim(c), 1, 1)
-    tail = F.substring(F.rtrim(c), -1, 1)
-    return (
-        F.when(head == "{", tail == "}")
-        .when(head == "[", tail == "]")
-        .otherwise(F.lit(True))
-    )
+# Characters JSON allows around a document.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def _stripped(c: Column) -> Column:
+    return F.btrim(c, F.lit(JSON_WHITESPACE))
+
+
+def first_char(c) -> Column:
+    """The first character of the document, after JSON whitespace."""
+    return F.substring(_stripped(_c(c)), 1, 1)
 
 
 def is_valid_json(c) -> Column:
-    """The text is one complete, well-formed JSON document (NULL text is not).
+    """The text is exactly one complete, well-formed JSON document.
 
-    ``try_parse_json`` rejects duplicate keys, which JSON allows, so the
-    streaming path parser is the fallback for those documents.
+    Wrapped in brackets, one valid document is a one-element array; text
+    after the document (junk, or a second document) makes the array
+    malformed or longer, and NULL text gives NULL.  The check tokenizes the
+    text once without building anything.
     """
-    c = _c(c)
-    parsed = F.try_parse_json(c).isNotNull() | F.get_json_object(c, "$").isNotNull()
-    return c.isNotNull() & parsed & closes_cleanly(c)
+    wrapped = F.concat(F.lit("["), _c(c), F.lit("]"))
+    return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
 
 
 def is_json_object(c) -> Column:
     """The text is one complete JSON object."""
     c = _c(c)
-    return is_valid_json(c) & (F.substring(F.ltrim(c), 1, 1) == "{")
+    return is_valid_json(c) & (first_char(c) == "{")
 
 
 def member_text(c, field: str) -> Column:
-    """Text of a top-level member of a well-closed document, NULL if absent.
+    """Text of a top-level member of a valid document, NULL if absent or invalid.
 
     A member that is itself a JSON string is returned unquoted, so a list
     sent as a string reads the same as the list.
     """
     c = _c(c)
-    return F.when(closes_cleanly(c), F.get_json_object(c, f"$.{field}"))
+    return F.when(is_valid_json(c), F.get_json_object(c, f"$.{field}"))
 
 
 def parse_states(c) -> Column:

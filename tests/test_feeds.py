@@ -115,6 +115,8 @@ EDGE_MESSAGES = [
     (14, '{"states": 5}'),
     (15, '{"time": 1.5, "states": [["a"]]}'),
     (16, '{"states": "[]"}'),
+    (17, '\n\t{"states": [["w"]]}\r\n'),
+    (18, '{"states": [["a"]]}\n{"states": [["b"]]}'),
 ]
 
 
@@ -127,7 +129,7 @@ def test_edge_records_parse_as_specified(edge):
     rows = {}
     for r in I.parse_positions(edge, keep=("record_id",)).collect():
         rows.setdefault(r["record_id"], []).append(r)
-    assert set(rows) == {1, 7, 8, 10, 11, 15}
+    assert set(rows) == {1, 7, 8, 10, 11, 15, 17}
     first = rows[1][0]
     assert first["callsign"] == "FL12    " and first["squawk"] == "0421"
     assert first["latitude"] == 48.75 and first["on_ground"] is False and first["position_source"] == 0
@@ -142,6 +144,7 @@ def test_edge_records_quarantine_reasons(edge):
     assert got == {
         2: "empty_states", 3: "no_states", 4: "no_states", 5: "malformed_json", 6: "null_value",
         9: "invalid_states", 12: "no_states", 13: "malformed_json", 14: "invalid_states", 16: "empty_states",
+        18: "malformed_json",
     }
     for rid, text in EDGE_MESSAGES:
         assert (rid in got) == (ref.states_of(text)[1] is not None)
