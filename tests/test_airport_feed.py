@@ -141,3 +141,11 @@ def test_edge_item_quarantine(edge):
         (1, 1, "not_object"), (5, 0, "missing_id"), (5, 1, "missing_id"), (5, 2, "missing_id"),
         (6, -1, "malformed_page"), (7, -1, "malformed_page"), (8, -1, "malformed_page"),
     ]
+
+
+def test_current_airports_by_country_counts_each_airport_once(spark, root):
+    current = airfields.upsert_current_airports(spark, root).collect()
+    expected = Counter(r["country"] for r in current)
+    got = {r["country"]: r["total_airports"] for r in airfields.current_airports_by_country(spark, root).collect()}
+    assert got == dict(expected)
+    assert sum(got.values()) == len({r["api_id"] for r in current})
