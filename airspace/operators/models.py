@@ -1,8 +1,10 @@
 """Learned models over positions, trained and applied with Spark ML.
 
-Training is distributed (tree learners aggregate split statistics per
-partition; k-means aggregates centre sums per partition), and scoring is a
-narrow map over the rows, so neither step gathers data on one machine.
+Training runs on pre-aggregated, weighted rows: reports are first grouped
+into small feature bins (combined map-side), and the learners take the bin
+counts as ``weightCol``.  An iterative learner then passes over thousands of
+bins instead of every report, while scoring is still a narrow map over all
+rows, so neither step gathers data on one machine.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from airspace.functions.geo import haversine_km, valid_location
 
 GROUND_FEATURES = ["baro_altitude", "velocity", "vertical_rate"]
+# Bin widths for training rows: metres, metres per second, metres per second.
+GROUND_BINS = {"baro_altitude": 25.0, "velocity": 1.0, "vertical_rate": 0.5}
 
 
 def _finite(c: str):
@@ -54,11 +58,15 @@ def train_on_ground_classifier(pos: DataFrame, seed: int = 7, held_out: float =
         cond = cond & _finite(c)
     labelled = pos.where(cond).select(*GROUND_FEATURES, F.col("on_ground").cast("double").alias("label"))
     train, test = labelled.randomSplit([1.0 - held_out, held_out], seed=seed)
+    binned = train.groupBy(
+        *[(F.round(F.col(c) / F.lit(w)) * F.lit(w)).alias(c) for c, w in GROUND_BINS.items()], "label"
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=GROUND_FEATURES, outputCol="features", handleInvalid="keep"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, maxDepth=8, seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight",
+                               numTrees=20, maxDepth=8, seed=seed),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(binned)
     scored = model.transform(test)
     stats = scored.agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
@@ -107,8 +115,16 @@ def hotspot_clusters(pos: DataFrame, k: int = 20, seed: int = 11, max_iter: int
     air = pos.where((F.col("on_ground") == F.lit(False)) & valid_location()).select(
         "icao24", "latitude", "longitude", *_unit_vector()
     )
+    # Train on report counts per 0.1-degree cell, then assign every report.
+    cells = (
+        pos.where((F.col("on_ground") == F.lit(False)) & valid_location())
+        .groupBy(F.round("latitude", 1).alias("latitude"), F.round("longitude", 1).alias("longitude"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .select("weight", *_unit_vector())
+    )
     assembler = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features")
-    model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features")]).fit(air)
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", weightCol="weight")
+    model = Pipeline(stages=[assembler, kmeans]).fit(cells)
     assigned = model.transform(air).withColumnRenamed("prediction", "cluster_id")
     summary = assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("positions"),
@@ -131,6 +147,8 @@ def hotspot_clusters(pos: DataFrame, k: int = 20, seed: int = 11, max_iter: int
 
 
 OUTLIER_FEATURES = ["velocity", "vertical_rate"]
+# Bin widths for training rows, in metres per second.
+OUTLIER_BINS = {"velocity": 1.0, "vertical_rate": 0.5}
 
 
 def altitude_outlier_scores(pos: DataFrame, seed: int = 5) -> DataFrame:
@@ -142,10 +160,16 @@ def altitude_outlier_scores(pos: DataFrame, seed: int = 5) -> DataFrame:
     Reports without the inputs get NULL scores.
     """
     usable = _finite("baro_altitude") & _finite("velocity") & _finite("vertical_rate")
-    train = pos.where(usable).select(*OUTLIER_FEATURES, "baro_altitude")
+    # Train on the mean altitude per (speed, climb) bin, weighted by its reports.
+    train = (
+        pos.where(usable)
+        .groupBy(*[(F.round(F.col(c) / F.lit(w)) * F.lit(w)).alias(c) for c, w in OUTLIER_BINS.items()])
+        .agg(F.avg("baro_altitude").alias("baro_altitude"), F.count(F.lit(1)).cast("double").alias("weight"))
+    )
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=OUTLIER_FEATURES, outputCol="features"),
-        RandomForestRegressor(labelCol="baro_altitude", featuresCol="features", numTrees=20, maxDepth=8, seed=seed),
+        RandomForestRegressor(labelCol="baro_altitude", featuresCol="features", weightCol="weight",
+                              numTrees=20, maxDepth=8, seed=seed),
     ])
     model = pipeline.fit(train)
     rows = pos.select(
