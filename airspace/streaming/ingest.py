@@ -9,6 +9,8 @@ which Spark records in the offset log, so a retried batch gets the same
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,10 +108,23 @@ def start_airport_ingest(
     return _trigger(writer, trigger, available_now).start()
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Process everything the source holds now, then stop the query."""
+def run_to_end(query: StreamingQuery, expected_rows: int | None = None, poll_seconds: float = 0.1) -> None:
+    """Process everything the source holds now, then stop the query.
+
+    With ``expected_rows`` (the rows a fresh replay must read) the query stops
+    as soon as its committed batches have read that many; otherwise
+    ``processAllAvailable`` waits for a trigger that finds nothing new.
+    """
     try:
-        if query.isActive:
+        if expected_rows is not None:
+            read: dict[int, int] = {}
+            while query.isActive:
+                for p in query.recentProgress:
+                    read[p["batchId"]] = p["numInputRows"]
+                if sum(read.values()) >= expected_rows and not query.status["isTriggerActive"]:
+                    break
+                time.sleep(poll_seconds)
+        elif query.isActive:
             query.processAllAvailable()
     finally:
         query.stop()
