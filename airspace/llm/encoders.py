@@ -8,16 +8,20 @@ very long texts, and lets an encoder remember the ids of recurring pieces.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Pieces remembered before an encoder starts afresh; about 60 MB.
 REMEMBERED = 400_000
 #: Characters handed to the tokenizer library in one call.
 CALL_CHARS = 1 << 18
+#: UTF-8 bytes of whole texts encoded together.
+BATCH_BYTES = 4 << 20
 
 _PIECE = re.compile(r" *[^ ]+(?: +\Z)?| +")
 
@@ -85,3 +89,15 @@ class Encoder:
         self._learn(set().union(*cut).difference(self._known))
         known = self._known.__getitem__
         return [b"".join(map(known, pieces)) for pieces in cut]
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of an Arrow column, encoded in batches of about equal bytes."""
+        sizes = (len(t.as_buffer()) if t.is_valid else 0 for t in texts)
+        for group in balanced(enumerate(sizes), BATCH_BYTES):
+            yield from self.encode(texts.slice(group[0], len(group)).to_pylist())
+
+
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """The encoder for a tokenizer file, kept with its remembered pieces between tasks of a worker."""
+    return Encoder(path)

@@ -9,12 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspace.llm.encoders import Encoder, balanced
+from airspace.llm.encoders import encoder
 from airspace.sources.tables import read_table
 
-#: UTF-8 bytes of text encoded together.
-BATCH_BYTES = 4 << 20
-
 
 def count_tokens(
     docs: DataFrame, tokenizer: str, limit: int, key: str = "doc_id", text: str = "text"
@@ -29,15 +26,12 @@ def count_tokens(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
-        width = encoder.dtype.itemsize
+        model = encoder(tokenizer)
+        width = model.dtype.itemsize
         for batch in batches:
             texts = batch.column("text")
             sizes = [len(t.as_buffer()) if t.is_valid else 0 for t in texts]
-            tokens: list[int] = []
-            for group in balanced(zip(range(len(sizes)), sizes, strict=True), BATCH_BYTES):
-                part = texts.slice(group[0], len(group)).to_pylist()
-                tokens += [len(ids) // width for ids in encoder.encode(part)]
+            tokens = [len(ids) // width for ids in model.encode_column(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64())],
                 ["key", "n_bytes", "n_tokens"],
