@@ -72,6 +72,10 @@ class Encoder:
         # The library puts a space before whatever it is given.
         return [first, *[piece[1:] for piece in rest]]
 
+    def byte_pieces(self) -> np.ndarray:
+        """Per id of a sentencepiece vocabulary: whether it stands for a single byte."""
+        return np.array([self._model.is_byte(i) for i in range(self._model.vocab_size())])
+
     def _learn(self, pieces: Iterable[str]) -> None:
         for group in balanced(((p, len(p) + 8) for p in pieces), CALL_CHARS):
             if self.sentencepiece:

@@ -120,6 +120,18 @@ def mix_sources(
     )
 
 
+def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with each row as often as ``mixed`` takes it, and none that it does not take.
+
+    No text is cut: a partial copy becomes a whole one if it has half the
+    words or more.
+    """
+    times = F.col("copies") + F.when(2 * F.col("part") >= F.col("size"), 1).otherwise(0)
+    wanted = mixed.where("size > 0").select(F.col(key).alias("_key"), times.cast("int").alias("_times")).where("_times > 0")
+    repeated = docs.join(wanted, F.col(key) == F.col("_key")).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+    return repeated.select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words of every document in a mix of 150% of the corpus, no document taken more than twice."""
     mixed = mix_sources(read_table(spark, tables, "documents"))

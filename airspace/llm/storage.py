@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airspace.plans.workspace import run_dir
 
@@ -27,3 +28,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` narrow rows, else as it is."""
+    return F.broadcast(df) if df.count() <= rows else df

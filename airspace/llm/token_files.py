@@ -7,21 +7,22 @@ compressed by ``id_coder`` in blocks that can be checked and read alone.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airspace.llm import id_coder
 from airspace.llm.encoders import encoder
+from airspace.llm.storage import small
 from airspace.plans.workspace import run_dir
 from airspace.sources.tables import read_table
 
-#: Rows of a token file whose starts are broadcast; a larger file joins them by shuffling.
-BROADCAST_ROWS = 1_000_000
 #: Ids gathered into a row before it is written; a longer document fills a row alone.
 ROW_IDS = 4_000_000
 
@@ -31,30 +32,33 @@ def write_token_file(
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, in ascending ``key`` order.
 
-    A null or empty text is ``end_id`` alone.  Keys must be unique.
+    A null or empty text is ``end_id`` alone.  Rows with equal keys are written
+    one after the other.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"first {kind}, n_ids long, keys array<{kind}>, lengths array<int>, blocks array<binary>, checksums array<long>"
+    schema = f"place long, n_ids long, keys array<{kind}>, lengths array<int>, blocks array<binary>, checksums array<long>"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(tokenizer)
         end = np.array([end_id], model.dtype).tobytes()
         keys, parts, size = [], [], 0
+        # Partitions follow the order of keys, so their numbers and a counter order the rows.
+        places = itertools.count(TaskContext.get().partitionId() << 32)
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(parts), model.dtype)
             blocks, checksums = id_coder.encode(ids)
             lengths = [len(p) // model.dtype.itemsize for p in parts]
-            values = [keys[0], len(ids), keys, lengths, blocks, checksums]
+            values = [next(places), len(ids), keys, lengths, blocks, checksums]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, types, strict=True)],
-                ["first", "n_ids", "keys", "lengths", "blocks", "checksums"],
+                ["place", "n_ids", "keys", "lengths", "blocks", "checksums"],
             )
 
         for batch in batches:
             of_key = batch.schema.field("key").type
-            types = [of_key, pa.int64(), pa.list_(of_key), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.int64())]
+            types = [pa.int64(), pa.int64(), pa.list_(of_key), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.int64())]
             for name, ids in zip(batch.column("key"), model.encode_column(batch.column("text")), strict=True):
                 keys.append(name.as_py())
                 parts.append(ids + end)
@@ -76,13 +80,11 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.parquet(path)
     # One small row for every few million ids.
-    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored.select("first", "n_ids").select(
-        F.col("first").alias("at"), F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start")
+    before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.select("place", "n_ids").select(
+        F.col("place").alias("at"), F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start")
     )
-    if stored.count() <= BROADCAST_ROWS:
-        starts = F.broadcast(starts)
-    kind = stored.schema["first"].dataType.simpleString()
+    kind = stored.schema["keys"].dataType.elementType.simpleString()
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,15 +101,15 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                     cut = slice(part, part + 1000)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([batch.column("first")[row].as_py()] * len(sizes[cut]), batch.schema.field("first").type),
+                            pa.array(np.full(len(sizes[cut]), batch.column("place")[row].as_py())),
                             keys.values[cut], pa.array((ends - sizes)[cut]), pa.array(sizes[cut]),
                             packed[cut].cast(pa.binary()),
                         ],
-                        ["first", "key", "inside", "n_tokens", "ids"],
+                        ["place", "key", "inside", "n_tokens", "ids"],
                     )
 
-    docs = stored.mapInArrow(unpacked, f"first {kind}, key {kind}, inside long, n_tokens long, ids binary")
-    return docs.join(starts, F.col("first").eqNullSafe(F.col("at"))).select(
+    docs = stored.mapInArrow(unpacked, f"place long, key {kind}, inside long, n_tokens long, ids binary")
+    return docs.join(small(starts), F.col("place") == F.col("at")).select(
         "key", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "ids"
     )
 
