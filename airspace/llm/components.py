@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airspace.operators.sequence import materialize
+
 
 def _pull_to_smallest(edges: DataFrame, keep: str) -> DataFrame:
     """Link each node's neighbours ``b`` to the smallest node near it, where ``keep`` holds."""
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Smaller neighbours and the node itself move to the smallest one.
         smaller = _pull_to_smallest(large, "b <> m")
         own = large.groupBy("a").agg(F.min("b").alias("b"))
-        now = smaller.union(own).distinct().checkpoint()
+        now = materialize(smaller.union(own).distinct())
         state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
