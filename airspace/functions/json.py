@@ -32,13 +32,15 @@ def first_char(c) -> Column:
 def is_valid_json(c) -> Column:
     """The text is exactly one complete, well-formed JSON document.
 
-    Wrapped in brackets, one valid document is a one-element array; text
-    after the document (junk, or a second document) makes the array
-    malformed or longer, and NULL text gives NULL.  The check tokenizes the
-    text once without building anything.
+    Wrapped in brackets, one valid document is a one-element array, and with
+    another element behind it a two-element one.  A second document makes the
+    first array longer; a stray closing bracket ends it early, and then the
+    second array has one element too few.  NULL text is not valid.
     """
-    wrapped = F.concat(F.lit("["), _c(c), F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
+    text = _c(c)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def is_json_object(c) -> Column:
@@ -57,6 +59,18 @@ def member_text(c, field: str) -> Column:
     return F.when(is_valid_json(c), F.get_json_object(c, f"$.{field}"))
 
 
+def member_json(c, path: str) -> Column:
+    """JSON text at ``path`` (such as ``$.time``) of a valid document; strings keep their quotes.
+
+    NULL for a member that is absent or null.  Taken from the document's own
+    text, so a member may be as long as the document.
+    """
+    c = _c(c)
+    # Behind a wildcard, Spark returns JSON texts instead of bare strings.
+    found = F.get_json_object(F.concat(F.lit("["), c, F.lit("]")), path.replace("$", "$[*]", 1))
+    return F.when(is_valid_json(c), found)
+
+
 def parse_states(c) -> Column:
     """The ``states`` member as a list of vectors of text, NULL when it is not one.
 
@@ -67,17 +81,20 @@ def parse_states(c) -> Column:
 
 
 def parse_items(c) -> Column:
-    """The ``items`` member as a list of raw JSON texts, NULL when it is not a list."""
-    return F.from_json(member_text(c, "items"), ITEMS_TYPE)
+    """The ``items`` member as a list of raw JSON texts, NULL when it is not a list.
+
+    A list sent as a string is not a list here.
+    """
+    return F.from_json(member_json(c, "$.items"), ITEMS_TYPE)
 
 
 def whole_number(c) -> Column:
-    """A JSON member, given as variant, read as a whole number; NULL otherwise.
+    """The JSON text of a member read as a whole number; NULL otherwise.
 
     Accepts integers and integral decimals or doubles; strings, booleans and
     fractions give NULL.
     """
-    text = F.to_json(_c(c))
+    text = _c(c)
     num = text.try_cast("double")
     numeric = text.rlike("^-?[0-9]")
     integral = numeric & (num == F.floor(num)) & ~F.isnan(num) & (F.abs(num) < F.lit(9.0e18))

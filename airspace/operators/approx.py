@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
+Distinct counts use HyperLogLog sketches that are exact for small groups,
 quantiles use Greenwald-Khanna summaries (``percentile_approx``); both are
 mergeable aggregates, combined map-side, whose state does not grow with the
 number of rows.
@@ -8,34 +8,38 @@ number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airspace.functions.text import clean_callsign
 from airspace.functions.timeparts import utc_day, utc_minute
 
-# Relative standard deviation of the distinct-count sketches.  The reports
-# promise estimates within 5% of the exact count; 1% keeps that bound at
-# five standard deviations.
-DISTINCT_RSD = 0.01
+# Sketch size as a power of two: a standard error of 0.65%.  The reports
+# promise estimates within 5% of the exact count.  Small groups are kept as
+# lists of hashes, so they are counted exactly and take little memory.
+SKETCH_BITS = 14
+
+
+def _distinct(c: str, bits: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(bits))), F.lit(0))
 
 # percentile_approx accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_aircraft_per_minute(pos: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_aircraft_per_minute(pos: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct aircraft per UTC minute of ingestion."""
     return pos.groupBy(utc_minute("ingestion_time").alias("time_bucket")).agg(
-        F.approx_count_distinct("icao24", rsd).alias("nb_avions")
+        _distinct("icao24", bits).alias("nb_avions")
     )
 
 
-def approx_distinct_aircraft_by_country_day(pos: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_aircraft_by_country_day(pos: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct aircraft per UTC day and non-NULL country."""
     return (
         pos.where(F.col("origin_country").isNotNull())
         .groupBy(utc_day("ingestion_time").alias("day"), "origin_country")
-        .agg(F.approx_count_distinct("icao24", rsd).alias("aircraft"))
+        .agg(_distinct("icao24", bits).alias("aircraft"))
     )
 
 

@@ -91,8 +91,13 @@ def parse_airport_documents(items: DataFrame, c: str = "airport_json") -> DataFr
     return items.withColumn("doc", doc)
 
 
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+
+
 def _instant(text: Column) -> Column:
-    return F.try_to_timestamp(text)
+    """ISO-8601 text with date and time as an instant; without an offset it is UTC."""
+    zoned = F.when(text.rlike(_DATE_TIME + "$"), F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(text.rlike(_DATE_TIME), F.try_to_timestamp(zoned))
 
 
 def airport_columns(doc: str = "doc") -> list[Column]:
@@ -195,11 +200,10 @@ def reshape_json(df: DataFrame, paths: dict[str, str], c: str = "json_value", al
     ``paths`` maps each output key to a JSONPath such as ``$.time``; values
     keep their JSON type, and a missing path is written as ``null``.
     """
-    doc = F.try_parse_json(F.col(c))
     parts = []
     for i, (key, path) in enumerate(paths.items()):
         parts.append(F.lit(("{" if i == 0 else ",") + json.dumps(key) + ":"))
-        parts.append(F.coalesce(F.to_json(F.try_variant_get(doc, path, "variant")), F.lit("null")))
+        parts.append(F.coalesce(J.member_json(c, path), F.lit("null")))
     parts.append(F.lit("}"))
     return df.withColumn(alias, F.concat(*parts))
 
@@ -210,17 +214,18 @@ def reshape_flight_messages(messages: DataFrame) -> DataFrame:
     ``poll_time`` is the whole-number ``time``; ``state_count`` the length of
     ``states`` when it is a JSON list.
     """
-    doc = F.from_json("json_value", "struct<time: variant, states: variant>")
-    parsed = messages.where(J.is_json_object("json_value")).select("record_id", doc.alias("d"))
-    states_kind = F.schema_of_variant(F.col("d.states"))
+    parsed = messages.where(J.is_json_object("json_value")).select(
+        "record_id",
+        J.member_json("json_value", "$.time").alias("time"),
+        J.member_json("json_value", "$.states").alias("states"),
+    )
     return parsed.select(
         "record_id",
-        J.whole_number(F.col("d.time")).alias("poll_time"),
-        F.when(states_kind.startswith("ARRAY"), F.json_array_length(F.to_json("d.states")))
-        .alias("state_count"),
+        J.whole_number("time").alias("poll_time"),
+        F.json_array_length("states").alias("state_count"),
         F.format_string(
             '{"time":%s,"states":%s}',
-            F.coalesce(F.to_json("d.time"), F.lit("null")),
-            F.coalesce(F.to_json("d.states"), F.lit("null")),
+            F.coalesce("time", F.lit("null")),
+            F.coalesce("states", F.lit("null")),
         ).alias("payload"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airspace.functions.timeparts import utc_day
+from airspace.plans.workspace import workspace_root
 
 _DAY = "_seq_day"
 
@@ -32,6 +33,10 @@ def materialize(df: DataFrame) -> DataFrame:
     The checkpoint is reliable storage, so a lost executor costs a re-read,
     not a recomputation from the source.
     """
+    context = df.sparkSession.sparkContext
+    folder = workspace_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airspace.functions.timeparts import utc_minute
-from airspace.streaming.sinks import read_batches, write_batch
+from airspace.streaming.sinks import BATCH, batch_rows, read_batches, read_stored, write_batch
 
 
 def airborne_window_members(positions: DataFrame, watermark: str = "1 minute") -> DataFrame:
     """Each (one-minute window, airborne aircraft) pair once, with state bounded by the watermark.
 
-    The watermark is set on the window start: once the largest window start
-    seen is more than ``watermark`` ahead of a window, its de-duplication
-    state is dropped and later rows for it are discarded as late.  A row no
-    more than ``watermark`` older than the newest row seen is never late.
+    A window's state is dropped once a row more than ``watermark`` newer than
+    the window's end has been seen.  A row no more than ``watermark`` older
+    than the newest row is never late.
     """
     airborne = positions.where((F.col("on_ground") == F.lit(False)) & F.col("icao24").isNotNull())
-    keyed = airborne.select(utc_minute("ingestion_time").alias("window_start"), "icao24")
-    return keyed.withWatermark("window_start", watermark).dropDuplicates(["window_start", "icao24"])
+    keyed = airborne.withWatermark("ingestion_time", watermark).select(
+        F.window("ingestion_time", "1 minute").alias("window"), "icao24"
+    )
+    return keyed.dropDuplicates(["window", "icao24"]).select(F.col("window.start").alias("window_start"), "icao24")
 
 
 def _window_count_writer(path: str):
@@ -56,7 +57,7 @@ def start_active_flights(
 
 def read_active_flights(spark: SparkSession, path: str) -> DataFrame:
     """Current count of airborne aircraft per window from the partial counts written so far."""
-    return read_batches(spark, path).groupBy("window_start").agg(
+    return read_batches(spark, path, "window_start timestamp, active_flights long").groupBy("window_start").agg(
         F.sum("active_flights").cast("long").alias("active_flights")
     )
 
@@ -95,17 +96,15 @@ def aggregate_members(members: DataFrame) -> DataFrame:
 def _flights_agg_writer(members_path: str, agg_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Member rows are sorted by hour, so Parquet statistics let later
-        # reads of a few hours skip most files.
-        members_now = minute_members(batch).sortWithinPartitions("hour")
-        write_batch(members_now, members_path, batch_id)
-        # Only the hours this batch touched change; they are recomputed from
-        # all member rows of those hours and replace their partitions.
-        written = spark.read.parquet(members_path).where(F.col("batch_id") == batch_id)
-        hours = [r[0] for r in written.select("hour").distinct().collect()]
-        if not hours:
+        # Members lie by hour, then batch.  Only the hours this batch touched
+        # change; they alone are listed, read and computed anew.
+        write_batch(minute_members(batch).sortWithinPartitions("hour"), members_path, batch_id, ("hour",))
+        if not batch_rows(spark, members_path, batch_id, ("hour",)):
             return
-        touched = spark.read.parquet(members_path).where(F.col("hour").isin(hours))
+        reader = spark.read.option("basePath", members_path)
+        written = reader.parquet(f"{members_path}/hour=*/{BATCH}={batch_id}")
+        hours = [r[0] for r in written.select("hour").distinct().collect()]
+        touched = reader.parquet(*[f"{members_path}/hour={hour}" for hour in hours])
         members = touched.groupBy("hour", "time_bucket", "origin_country", "icao24").agg(
             F.sum("n").alias("n"), F.sum("v_sum").alias("v_sum"), F.sum("v_n").alias("v_n")
         )
@@ -145,4 +144,5 @@ def start_flights_agg(
 
 def read_flights_agg(spark: SparkSession, agg_path: str) -> DataFrame:
     """The maintained aggregate table."""
-    return spark.read.parquet(agg_path).select("time_bucket", "origin_country", "aircraft", "positions", "avg_velocity")
+    columns = "time_bucket timestamp, origin_country string, aircraft long, positions long, avg_velocity double"
+    return read_stored(spark, agg_path, columns)

@@ -29,6 +29,10 @@ from airspace.streaming.sinks import counted_writer, write_batch
 DEFAULT_TRIGGER = "10 seconds"
 
 
+class IngestError(RuntimeError):
+    """A streaming query stopped with an error."""
+
+
 def _spread(batch: DataFrame) -> DataFrame:
     """Repartition a micro-batch that arrived in fewer splits than the cluster has cores."""
     target = batch.sparkSession.sparkContext.defaultParallelism
@@ -130,4 +134,4 @@ def run_to_end(query: StreamingQuery, expected_rows: int | None = None, poll_sec
         query.stop()
     err = query.exception()
     if err is not None:
-        raise RuntimeError(f"streaming query failed: {err}")
+        raise IngestError(f"streaming query failed: {err}")

@@ -14,6 +14,9 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from airspace.sources.tables import path_exists
 
 BATCH = "batch_id"
 
@@ -29,10 +32,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     )
 
 
-def read_batches(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """All rows written by ``write_batch`` to ``path``, without the batch column."""
-    df = spark.read.parquet(path)
-    return df.select(*(columns or [c for c in df.columns if c != BATCH]))
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with the columns of ``schema``; empty if nothing was written to it yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*spark.createDataFrame([], schema).columns)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, keep_batch: bool = False) -> DataFrame:
+    """All rows written by ``write_batch`` to ``path``, with the columns of ``schema``."""
+    fields = spark.createDataFrame([], schema).schema.fields
+    df = read_stored(spark, path, T.StructType([*fields, T.StructField(BATCH, T.LongType())]))
+    return df if keep_batch else df.drop(BATCH)
 
 
 def batch_rows(spark: SparkSession, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> int:
@@ -77,4 +89,4 @@ def counted_writer(
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The batch log of a ``counted_writer``: batch id, rows written, error."""
-    return spark.read.parquet(log_path).select(BATCH, "rows", "error")
+    return read_batches(spark, log_path, "rows long, error string", keep_batch=True).select(BATCH, "rows", "error")

@@ -17,8 +17,14 @@ from airspace.functions.ordering import first_per_key, sort_key
 from airspace.operators.airports import airport_candidates, current_airports
 from airspace.operators.ingest import flatten_airports, parse_airport_feed
 from airspace.operators.quality import altitude_anomalies
-from airspace.schemas import AIRPORT_COLUMNS, FLIGHT_MESSAGE_SCHEMA, POSITION_COLUMNS
-from airspace.streaming.sinks import BATCH, write_batch
+from airspace.schemas import (
+    AIRPORT_COLUMNS,
+    AIRPORT_MESSAGE_SCHEMA,
+    FLIGHT_MESSAGE_SCHEMA,
+    POSITION_COLUMNS,
+    POSITION_SCHEMA,
+)
+from airspace.streaming.sinks import BATCH, read_batches, write_batch
 
 # Among an aircraft's rows at its latest time, the smallest by these wins.
 LATEST_TIEBREAK = ["callsign", "origin_country", "longitude", "latitude", "baro_altitude", "velocity"]
@@ -66,30 +72,40 @@ def start_latest_positions(
 
 def read_latest_positions(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current-position table: each aircraft's row from its latest change."""
-    changes = spark.read.parquet(changes_path)
+    changes = read_batches(spark, changes_path, POSITION_SCHEMA, keep_batch=True)
     return first_per_key(changes, ["icao24"], [(BATCH, "desc")], payload=POSITION_COLUMNS[1:]).select(
         *POSITION_COLUMNS
     )
 
 
-def dedupe_records(messages: DataFrame, watermark: str = "1 hour") -> DataFrame:
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def dedupe_records(messages: DataFrame) -> DataFrame:
     """Each flight-feed record once by ``record_id``.
 
-    A redelivered record repeats its row exactly, broker time included, so
-    the broker time is part of the key and carries the watermark: a copy
-    arriving after the watermark has passed its time is dropped as late, and
-    the state of older records is released.
+    There is no watermark: it would drop the only copy of a record that
+    arrives late.  The state therefore holds every record id seen.
     """
-    return messages.withWatermark("broker_time", watermark).dropDuplicates(["record_id", "broker_time"])
+    return messages.dropDuplicates(["record_id"])
 
 
 def start_dedupe_flight_messages(
-    messages: DataFrame, path: str, checkpoint: str, watermark: str = "1 hour",
-    available_now: bool = True, trigger: str | None = None,
+    messages: DataFrame, path: str, checkpoint: str, available_now: bool = True, trigger: str | None = None
 ) -> StreamingQuery:
-    """Pass each flight-feed record on once, appending it to a de-duplicated table."""
-    rows = dedupe_records(messages, watermark).select(*FLIGHT_MESSAGE_SCHEMA.fieldNames())
-    return _start(rows, _append(path), checkpoint, "append", available_now, trigger)
+    """Pass each flight-feed record on once, appending it to a de-duplicated table.
+
+    The ids seen are kept in a state store on disk, so they need not fit in memory.
+    """
+    conf = messages.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        rows = dedupe_records(messages).select(*FLIGHT_MESSAGE_SCHEMA.fieldNames())
+        return _start(rows, _append(path), checkpoint, "append", available_now, trigger)
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def start_altitude_alerts(
@@ -135,7 +151,9 @@ def read_current_airports(spark: SparkSession, stored: DataFrame, changes_path:
     """Stored airport rows merged with the latest streamed version of each airport."""
     feed = None
     if changes_path is not None:
-        changes = spark.read.parquet(changes_path)
+        # Only the column types come from this empty feed.
+        state = feed_airport_state(spark.createDataFrame([], AIRPORT_MESSAGE_SCHEMA))
+        changes = read_batches(spark, changes_path, state.schema, keep_batch=True)
         feed = first_per_key(changes, ["api_id"], [(BATCH, "desc")], payload=[c for c in changes.columns if c not in ("api_id", BATCH)])
     return current_airports(airport_candidates(stored, feed))
 
