@@ -10,6 +10,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from airspace.sources.tables import read_table
 
@@ -121,6 +122,7 @@ def find_test_items(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     numbered = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     schema = f"key {rows.schema['key'].dataType.simpleString()}, item {numbered.schema['item'].dataType.simpleString()}, edits int"
+    item_type = to_arrow_type(numbered.schema["item"].dataType)
     total = numbered.agg(F.sum(F.char_length("text"))).first()[0] or 0
     passes = -(-total // PASS_CHARS) or 1
 
@@ -138,7 +140,7 @@ def find_test_items(
                 if found:
                     row, item, edits = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("key").take(pa.array(row)), pa.array(item), pa.array(edits, pa.int32())],
+                        [batch.column("key").take(pa.array(row)), pa.array(item, item_type), pa.array(edits, pa.int32())],
                         ["key", "item", "edits"],
                     )
 

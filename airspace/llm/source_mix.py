@@ -127,9 +127,11 @@ def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFra
     words or more.
     """
     times = F.col("copies") + F.when(2 * F.col("part") >= F.col("size"), 1).otherwise(0)
-    wanted = mixed.where("size > 0").select(F.col(key).alias("_key"), times.cast("int").alias("_times")).where("_times > 0")
-    repeated = docs.join(wanted, F.col(key) == F.col("_key")).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
-    return repeated.select(*docs.columns)
+    wanted = mixed.where("size > 0").select(F.col(key).alias("key"), times.cast("int").alias("times")).where("times > 0")
+    # The row is carried whole, so its column names cannot clash.
+    rows = docs.select(F.col(key).alias("of"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    repeated = rows.join(wanted, F.col("of") == F.col("key"))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
