@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest chain.  No node's neighbours are ever gathered in one place.
     """
     a, b = edges.columns
-    now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct()
+    # The edges may be costly to find, and each pass reads them several times.
+    now = materialize(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct())
     before = None
     while True:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
