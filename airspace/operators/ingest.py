@@ -68,6 +68,12 @@ def parse_positions(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return states.select(*keep, *state_columns("state"))
 
 
+def numbered_positions(messages: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """``parse_positions`` with ``vector_no``, each vector's place in its record's ``states`` from 0."""
+    states = messages.select(*keep, F.posexplode(J.parse_states("json_value")).alias("vector_no", "state"))
+    return states.select(*keep, F.col("vector_no").cast("long").alias("vector_no"), *state_columns("state"))
+
+
 def stamp_ingestion(df: DataFrame, at: Column | None = None) -> DataFrame:
     """Add ``ingestion_time``: the batch's processing time, or a supplied instant for replays."""
     return df.withColumn("ingestion_time", at if at is not None else F.current_timestamp())

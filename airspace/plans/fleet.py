@@ -258,3 +258,53 @@ FROM p, a
 WHERE """ + _HAVERSINE.format(lat1="p.latitude", lon1="p.longitude", lat2="a.alat", lon2="a.alon") + """ <= 10.0
 GROUP BY 1, 2
 """
+
+
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne aircraft closer than 5 nautical miles and 1,000 feet at the same time."""
+    return G.close_encounters(_pos(spark, root))
+
+
+CLOSE_ENCOUNTERS_SQL = """
+WITH p AS (
+  SELECT DISTINCT ingestion_time AS t, lower(icao24) AS i, latitude AS lat, longitude AS lon, baro_altitude AS alt
+  FROM flight_positions WHERE on_ground = false AND icao24 IS NOT NULL AND baro_altitude IS NOT NULL
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (
+  SELECT a.t, a.i AS ai, b.i AS bi, abs(a.alt - b.alt) AS gap,
+         """ + _HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon2="b.lon") + """ AS km
+  FROM p a JOIN p b ON a.t = b.t AND a.i < b.i AND abs(a.alt - b.alt) < 304.8)
+SELECT t AS ingestion_time, ai AS icao24_a, bi AS icao24_b, min(km) AS distance_km, min(gap) AS altitude_gap_m
+FROM d WHERE km < 9.26 GROUP BY ALL
+"""
+
+
+def route_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and aircraft between each pair of airports."""
+    return K.route_traffic(_pos(spark, root), read_table(spark, root, "airports"))
+
+
+ROUTE_TRAFFIC_SQL = """
+WITH p AS (
+  SELECT icao24, ingestion_time AS t, on_ground, longitude AS lon, latitude AS lat,
+         coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS located
+  FROM flight_positions WHERE icao24 IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY icao24 ORDER BY t)) <= 900000000
+                 THEN 0 ELSE 1 END AS s FROM p),
+k AS (SELECT *, sum(s) OVER (PARTITION BY icao24 ORDER BY t RANGE UNBOUNDED PRECEDING) AS leg FROM g),
+f AS (
+  SELECT icao24, leg, min((t, lon, lat)) FILTER (WHERE located) AS a, max((t, lon, lat)) FILTER (WHERE located) AS b
+  FROM k GROUP BY 1, 2 HAVING bool_or(on_ground = false)),
+e AS (SELECT DISTINCT unnest([a, b]) AS spot FROM f),
+q AS (SELECT DISTINCT spot[2] AS lon, spot[3] AS lat FROM e WHERE spot IS NOT NULL),
+d AS (
+  SELECT q.lon, q.lat, r.api_id,
+         """ + _HAVERSINE.format(lat1="q.lat", lon1="q.lon", lat2="r.latitude", lon2="r.longitude") + """ AS km
+  FROM q JOIN airports r ON r.api_id IS NOT NULL AND r.latitude BETWEEN greatest(-90, q.lat - 0.1) AND least(90, q.lat + 0.1)
+    AND r.longitude BETWEEN -180 AND 180),
+n AS (SELECT lon, lat, min((km, api_id))[2] AS api_id FROM d WHERE km <= 10 GROUP BY 1, 2)
+SELECT o.api_id AS origin_api_id, z.api_id AS destination_api_id, count(*) AS flights, count(DISTINCT icao24) AS aircraft
+FROM f LEFT JOIN n o ON f.a[2] = o.lon AND f.a[3] = o.lat LEFT JOIN n z ON f.b[2] = z.lon AND f.b[3] = z.lat
+GROUP BY 1, 2
+"""

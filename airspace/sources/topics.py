@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airspace.streaming.sinks import write_batch
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -59,6 +61,11 @@ def kafka_source(
     return reader.load()
 
 
+def kafka_records(spark: SparkSession, topic: KafkaTopic) -> DataFrame:
+    """All records that a Kafka topic holds now."""
+    return spark.read.format("kafka").option("kafka.bootstrap.servers", topic.servers).option("subscribe", topic.topic).load()
+
+
 def folder_source(spark: SparkSession, topic: FolderTopic, stream: bool = False) -> DataFrame:
     """Records of a folder topic, as a batch or as a stream of newly landed files."""
     schema = "key binary, value binary, topic string, partition int, timestamp timestamp"
@@ -77,8 +84,12 @@ def to_records(rows: DataFrame, key: str | Column | None = None) -> DataFrame:
     return rows.select(k.cast("string").alias("key"), value.alias("value"))
 
 
-def publish(records: DataFrame, target: KafkaTopic | FolderTopic) -> None:
-    """Publish ``key``/``value`` text records to a topic (batch write)."""
+def publish(records: DataFrame, target: KafkaTopic | FolderTopic, batch_id: int | None = None) -> None:
+    """Publish ``key``/``value`` text records to a topic.
+
+    A stream passes the ``batch_id`` of its micro-batch.  A batch that is run
+    again then replaces its records in a folder topic; Kafka receives them again.
+    """
     if isinstance(target, KafkaTopic):
         (
             records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
@@ -95,7 +106,10 @@ def publish(records: DataFrame, target: KafkaTopic | FolderTopic) -> None:
         F.pmod(F.xxhash64("key"), F.lit(target.partitions)).cast("int").alias("partition"),
         F.current_timestamp().alias("timestamp"),
     )
-    shaped.write.mode("append").parquet(target.path)
+    if batch_id is None:
+        shaped.write.mode("append").parquet(target.path)
+    else:
+        write_batch(shaped, target.path, batch_id)
 
 
 def decoded(records: DataFrame) -> DataFrame:

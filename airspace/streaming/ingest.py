@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +20,24 @@ from airspace.functions.timeparts import utc_day
 from airspace.operators.ingest import (
     flatten_airports,
     flatten_runways,
+    numbered_positions,
     parse_airport_feed,
     parse_positions,
     stamp_ingestion,
 )
-from airspace.schemas import AIRPORT_COLUMNS, POSITION_COLUMNS, RUNWAY_COLUMNS
-from airspace.streaming.sinks import counted_writer, write_batch
+from airspace.operators.quality import clean_positions
+from airspace.operators.reference import enrich_positions
+from airspace.schemas import (
+    AIRPORT_COLUMNS,
+    FLIGHT_MESSAGE_SCHEMA,
+    PARSED_POSITION_COLUMNS,
+    POSITION_COLUMNS,
+    RUNWAY_COLUMNS,
+)
+from airspace.sources.jdbc import create_batch_table, replace_batch
+from airspace.sources.topics import FolderTopic, KafkaTopic, publish, to_records
+from airspace.streaming.sinks import BATCH, counted_writer, write_tables
+from airspace.streaming.state import dedupe_records, state_on_disk
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -79,13 +92,16 @@ def start_flight_ingest(
     return _trigger(writer, trigger, available_now).start()
 
 
-def _airport_batch_writer(airports_path: str, runways_path: str):
+def _airport_batch_writer(airports_path: str, runways_path: str, log_path: str):
     def run(pages: DataFrame, batch_id: int) -> None:
         # The parsed documents feed two tables; keep them for the second write.
         docs = parse_airport_feed(_spread(pages)).persist()
         try:
-            write_batch(flatten_airports(docs).select(*AIRPORT_COLUMNS), airports_path, batch_id)
-            write_batch(flatten_runways(docs).select(*RUNWAY_COLUMNS), runways_path, batch_id)
+            tables = {
+                "airports": (airports_path, flatten_airports(docs).select(*AIRPORT_COLUMNS)),
+                "runways": (runways_path, flatten_runways(docs).select(*RUNWAY_COLUMNS)),
+            }
+            write_tables(tables, log_path, batch_id)
         finally:
             docs.unpersist()
 
@@ -96,6 +112,7 @@ def start_airport_ingest(
     pages: DataFrame,
     airports_path: str,
     runways_path: str,
+    log_path: str,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
@@ -104,14 +121,71 @@ def start_airport_ingest(
 
     One query writes both tables, so they advance together; if either write
     fails the batch fails and the query stops.  A rerun of the batch
-    replaces its rows in both tables.
+    replaces its rows in both tables.  The rows written per batch and table,
+    or the error, go to the log at ``log_path``.
     """
-    writer = pages.writeStream.foreachBatch(_airport_batch_writer(airports_path, runways_path)).option(
+    writer = pages.writeStream.foreachBatch(_airport_batch_writer(airports_path, runways_path, log_path)).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, trigger, available_now).start()
 
 
+def start_database_ingest(
+    messages: DataFrame,
+    url: str,
+    table: str,
+    checkpoint: str,
+    properties: dict[str, str] | None = None,
+    trigger: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append the feed's positions to a database table, those of each record id once.
+
+    The rows carry their micro-batch's number, so a batch that failed half-way
+    and runs again first removes what it left.  A failed write stops the query.
+    """
+    columns = ["record_id", "vector_no", *POSITION_COLUMNS]
+    stamped = stamp_ingestion(dedupe_records(messages).select("record_id", "json_value"))
+
+    def rows(batch: DataFrame) -> DataFrame:
+        return numbered_positions(batch, keep=("record_id", "ingestion_time")).select(*columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_batch(rows(batch), url, table, BATCH, batch_id, properties)
+
+    spark = messages.sparkSession
+    nothing = rows(stamp_ingestion(spark.createDataFrame([], FLIGHT_MESSAGE_SCHEMA)))
+    create_batch_table(
+        nothing.withColumn(BATCH, F.lit(0).cast("long")), url, table, ["record_id", "vector_no"], BATCH, properties
+    )
+    with state_on_disk(spark):
+        writer = stamped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        return _trigger(writer, trigger, available_now).start()
+
+
+def start_enriched_publish(
+    messages: DataFrame,
+    registry: DataFrame,
+    target: KafkaTopic | FolderTopic,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Publish the feed's clean positions with their registry details, keyed by aircraft.
+
+    Each value also names the feed's ``record_id``.  The registry is read anew
+    for every micro-batch.
+    """
+    columns = ["record_id", *PARSED_POSITION_COLUMNS]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clean = clean_positions(parse_positions(_spread(batch), keep=("record_id",)), columns)
+        publish(to_records(enrich_positions(clean, registry, columns=columns), key="icao24"), target, batch_id)
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger, available_now).start()
+
+
 def run_to_end(query: StreamingQuery, expected_rows: int | None = None, poll_seconds: float = 0.1) -> None:
     """Process everything the source holds now, then stop the query.
 
@@ -130,6 +204,8 @@ def run_to_end(query: StreamingQuery, expected_rows: int | None = None, poll_sec
                 time.sleep(poll_seconds)
         elif query.isActive:
             query.processAllAvailable()
+    except StreamingQueryException as exc:
+        raise IngestError(f"streaming query failed: {exc}") from exc
     finally:
         query.stop()
     err = query.exception()

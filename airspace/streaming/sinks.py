@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from airspace.sources.tables import path_exists
 
 BATCH = "batch_id"
+TABLE_LOG = "table_name string, rows long, error string"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -87,6 +88,34 @@ def counted_writer(
     return run
 
 
+def write_tables(tables: dict[str, tuple[str, DataFrame]], log_path: str, batch_id: int) -> None:
+    """Write one micro-batch to several tables, given as name to (path, rows), and log each outcome.
+
+    After a failed write the remaining tables are left out and logged as
+    failed too; then the error is raised, which stops the query.
+    """
+    outcomes: list[tuple[str, int, str | None]] = []
+    failed = None
+    for name, (path, rows) in tables.items():
+        n, error = 0, failed and f"not written, because another table failed: {failed}"
+        if failed is None:
+            try:
+                write_batch(rows, path, batch_id)
+                n = batch_rows(rows.sparkSession, path, batch_id)
+            except Exception as exc:
+                failed = error = f"{type(exc).__name__}: {exc}"[:2000]
+        outcomes.append((name, n, error))
+    spark = next(iter(tables.values()))[1].sparkSession
+    write_batch(spark.createDataFrame(outcomes, TABLE_LOG), log_path, batch_id)
+    if failed is not None:
+        raise RuntimeError(f"micro-batch {batch_id} failed to write: {failed}")
+
+
+def read_table_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The log of ``write_tables``: per batch and table, the rows written and any error."""
+    return read_batches(spark, log_path, TABLE_LOG, keep_batch=True).select(BATCH, "table_name", "rows", "error")
+
+
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The batch log of a ``counted_writer``: batch id, rows written, error."""
     return read_batches(spark, log_path, "rows long, error string", keep_batch=True).select(BATCH, "rows", "error")

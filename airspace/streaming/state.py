@@ -9,6 +9,9 @@ the latest change per key, resolved by an aggregate when it is read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,6 +85,17 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, so it need not fit in memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def dedupe_records(messages: DataFrame) -> DataFrame:
     """Each flight-feed record once by ``record_id``.
 
@@ -94,18 +108,10 @@ def dedupe_records(messages: DataFrame) -> DataFrame:
 def start_dedupe_flight_messages(
     messages: DataFrame, path: str, checkpoint: str, available_now: bool = True, trigger: str | None = None
 ) -> StreamingQuery:
-    """Pass each flight-feed record on once, appending it to a de-duplicated table.
-
-    The ids seen are kept in a state store on disk, so they need not fit in memory.
-    """
-    conf = messages.sparkSession.conf
-    before = conf.get(_STATE_STORE)
-    conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        rows = dedupe_records(messages).select(*FLIGHT_MESSAGE_SCHEMA.fieldNames())
+    """Pass each flight-feed record on once, appending it to a de-duplicated table."""
+    rows = dedupe_records(messages).select(*FLIGHT_MESSAGE_SCHEMA.fieldNames())
+    with state_on_disk(messages.sparkSession):
         return _start(rows, _append(path), checkpoint, "append", available_now, trigger)
-    finally:
-        conf.set(_STATE_STORE, before)
 
 
 def start_altitude_alerts(

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from airspace.functions.json import is_valid_json
 from airspace.operators import approx, ingest
 from airspace.operators.quality import late_flight_messages
-from airspace.plans import airfields, exports, streams
+from airspace.plans import airfields, exports, feeds, fleet, streams
 from airspace.plans.workspace import workspace_root
 from airspace.schemas import AIRPORT_MESSAGE_SCHEMA, FLIGHT_MESSAGE_SCHEMA
 from airspace.sources.tables import read_table
 
-TABLES = ["flight_messages", "flight_positions", "airport_messages", "airports"]
+TABLES = ["flight_messages", "flight_positions", "airport_messages", "airports", "aircraft_registry", "position_writes"]
 JOBS = [
     streams.stream_altitude_alerts, streams.stream_active_flights, streams.stream_flight_ingest,
-    streams.ingest_batch_counts, streams.stream_airport_ingest, streams.stream_flights_agg,
+    streams.ingest_batch_counts, streams.stream_airport_ingest, streams.stream_flights_agg, streams.airport_ingest_batch_counts,
+    streams.stream_positions_to_database, streams.stream_publish_enriched_positions, feeds.reconcile_flight_ingest,
+    fleet.close_encounters, fleet.route_traffic,
     streams.stream_latest_positions, streams.stream_dedupe_flight_messages, airfields.upsert_current_airports,
     airfields.current_airports_by_country, exports.archive_positions_by_day,
 ]
@@ -55,13 +57,13 @@ def quiet(spark, sf001, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_jobs_accept_empty_tables(spark, empty, job):
     rows = job(spark, empty).collect()
-    assert rows == [] or [r["rows"] for r in rows] == [0]  # the batch report has its one empty batch
+    assert rows == [] or {r["rows"] for r in rows} == {0}  # a batch report has its one empty batch
 
 
-@pytest.mark.parametrize("job", [j for j in JOBS if "ingest" in j.__name__ or "airport" in j.__name__ or "alert" in j.__name__], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [j for j in JOBS if ("ingest" in j.__name__ and "reconcile" not in j.__name__) or "airport" in j.__name__ or "alert" in j.__name__], ids=lambda job: job.__name__)
 def test_jobs_accept_quiet_feeds(spark, quiet, job):
     rows = job(spark, quiet).collect()
-    assert rows == [] or [r["rows"] for r in rows] == [0]
+    assert rows == [] or {r["rows"] for r in rows} == {0}
 
 
 def test_only_one_whole_document_is_valid(spark):
