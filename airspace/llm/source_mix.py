@@ -124,10 +124,12 @@ def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFra
     """``docs`` with each row as often as ``mixed`` takes it, and none that it does not take.
 
     No text is cut: a partial copy becomes a whole one if it has half the
-    words or more.
+    words or more.  Rows that share a key are each taken as often as the one
+    of them that ``mixed`` takes most.
     """
     times = F.col("copies") + F.when(2 * F.col("part") >= F.col("size"), 1).otherwise(0)
-    wanted = mixed.where("size > 0").select(F.col(key).alias("key"), times.cast("int").alias("times")).where("times > 0")
+    wanted = mixed.where("size > 0").groupBy(F.col(key).alias("key")).agg(F.max(times).cast("int").alias("times"))
+    wanted = wanted.where("times > 0")
     # The row is carried whole, so its column names cannot clash.
     rows = docs.select(F.col(key).alias("of"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     repeated = rows.join(wanted, F.col("of") == F.col("key"))

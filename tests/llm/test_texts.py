@@ -227,6 +227,12 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert mixed.columns == docs.columns and mixed.count() > len(BY_ID) / 2
 
 
+def test_repeated_rows_are_not_multiplied_by_the_mix(spark):
+    """Two equal rows of ten words share a target of thirty: one is taken twice, so both are."""
+    twice = spark.createDataFrame([(1, "word " * 10, "a")] * 2, "doc_id long, text string, source string")
+    assert source_mix.apply_mix(twice, source_mix.mix_sources(twice)).count() == 4
+
+
 def test_edit_scan_equals_the_full_table():
     rng = random.Random(4)
     for _ in range(500):
