@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airspace.llm.decontamination import least_edits
 from airspace.sources.tables import read_table
 
 #: Usual wordings of licence notices, by SPDX identifier.
@@ -61,66 +62,98 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
-#: A line is looked at if it holds one of these.
-CLUES = ("licen", "permission is", "public domain", "redistribut")
-#: Words taken from a clue's line on; the longest notice has fewer.
-BLOCK_WORDS = 64
-#: Best-ranked notices whose wording is compared.
-COMPARED = 4
-_WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)?")
+#: Words are looked at if one of these is near.
+_CLUE = re.compile(r"licen|permission\W{1,20}is\b|public\W{1,20}domain|redistribut")
+#: A word or version number; the number of a list item is skipped.
+_WORD = re.compile(r"[.:;]\W{0,12}[0-9][.)](?=\s)|([a-z0-9]+(?:\.[0-9]+)?)")
+#: Bytes by which chance can make a block longer although it holds the notice.
+CHANCE_BYTES = 8
+#: Low bits of a cell in ``_Notices.places``: where the match starts.  The rest counts edits.
+_EDIT = 1 << 20
 
 
 def wording(text: str) -> list[str]:
     """Lower-case words and version numbers; punctuation is no difference."""
-    return _WORD.findall(text.lower())
+    return [m[1] for m in _WORD.finditer(text.lower()) if m[1]]
 
 
 class _Notices:
-    """Every notice, as a dictionary for compression and as words."""
+    """Every notice, as a dictionary for compression and as numbered words."""
 
-    def __init__(self, notices: dict[str, tuple[str, ...]]):
+    def __init__(self, notices: dict[str, tuple[str, ...]], changed_share: float):
         self.all = []
+        self.numbers: dict[str, int] = {}
         options = {"level": 19, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.plain = zstandard.ZstdCompressor(**options)
         for name, texts in notices.items():
             for text in (*texts, f"SPDX-License-Identifier: {name}"):
                 words = wording(text)
                 content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.all.append((name, words, zstandard.ZstdCompressor(dict_data=content, **options)))
-
-    def named(self, block: str, changed_share: float) -> dict[str, int]:
-        """Licences whose notice ``block`` holds, with the number of words that differ."""
-        words = wording(block)
-        packed = " ".join(words).encode()
+                numbers = [self.numbers.setdefault(w, len(self.numbers)) for w in words]
+                given = zstandard.ZstdCompressor(dict_data=content, **options)
+                self.all.append((name, numbers, int(len(words) * changed_share), given))
+        #: Words that the longest notice can take up in a text.
+        self.reach = max(len(numbers) + budget for _, numbers, budget, _ in self.all)
+
+    @staticmethod
+    def places(notice: list[int], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every end in ``words``: the fewest words that differ from ``notice``, and where that match starts."""
+        size = len(words)
+        along = np.arange(size + 1) * _EDIT
+        cells = size - np.arange(size + 1)  # a match may start anywhere, at no cost
+        for word in notice:
+            after = cells + _EDIT
+            np.minimum(after[1:], cells[:-1] + (words != word) * _EDIT, out=after[1:])
+            cells = np.minimum.accumulate(after - along) + along
+        return cells // _EDIT, size - cells % _EDIT
+
+    def named(self, block: str) -> list[tuple[int, int, int, int, str]]:
+        """Places in ``block`` worded like a notice: differing words, minus its length, start, end, licence."""
+        packed, words = block.encode(), block.split(" ")
         alone = len(self.plain.compress(packed))
-        saved = [(len(given.compress(packed)) - alone, place) for place, (_, _, given) in enumerate(self.all)]
-        best: tuple[int, int] | None = None
-        found: dict[str, int] = {}
-        for _, place in sorted(saved)[:COMPARED]:
-            name, notice, _ = self.all[place]
-            changed = least_edits(notice, words)
-            if changed <= len(notice) * changed_share:
-                # A notice that differs only in a word or two from another must not name both.
-                rank = (changed, -len(notice))
-                if best is None or rank < best:
-                    best, found = rank, {name: changed}
+        numbers = np.array([self.numbers.get(w, -1) for w in words])
+        found = []
+        for name, notice, budget, given in self.all:
+            if len(given.compress(packed)) < alone + CHANCE_BYTES:
+                changed, starts = self.places(notice, numbers)
+                for end in np.flatnonzero(changed <= budget).tolist():
+                    found.append((int(changed[end]), -len(notice), int(starts[end]), end, name))
         return found
 
 
-def _blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Line number and text of each line with a clue, carried on to ``BLOCK_WORDS`` words."""
-    low = text.lower()
-    if not any(clue in low for clue in CLUES):
+def _blocks(low: str, reach: int) -> Iterator[tuple[list[int], str]]:
+    """Where words begin, and the words, for all text within ``reach`` words of a clue.
+
+    Long stretches come in blocks that overlap by ``reach`` words, so every
+    notice lies whole in one of them.
+    """
+    clues = [m.start() for m in _CLUE.finditer(low)]
+    if not clues:
         return
-    lines = text.split("\n")
-    for number, line in enumerate(lines):
-        if any(clue in line.lower() for clue in CLUES):
-            words = line.split()
-            for later in lines[number + 1 :]:
-                if len(words) >= BLOCK_WORDS or any(clue in later.lower() for clue in CLUES):
-                    break
-                words += later.split()
-            yield number, " ".join(words)
+    found = [m for m in _WORD.finditer(low) if m[1]]
+    begins = [m.start(1) for m in found]
+    stretches: list[list[int]] = []
+    for clue in clues:
+        at = max(0, bisect_right(begins, clue) - 1)
+        first, last = max(0, at - reach), min(len(found), at + reach + 1)
+        if stretches and first <= stretches[-1][1]:
+            stretches[-1][1] = last
+        else:
+            stretches.append([first, last])
+    for first, last in stretches:
+        for at in range(first, max(first + 1, last - reach), reach):
+            part = slice(at, min(last, at + 2 * reach))
+            yield begins[part], " ".join(m[1] for m in found[part])
+
+
+def _apart(places: set[tuple[int, int, int, int, str]]) -> list[tuple[int, int, str]]:
+    """Start, differing words and licence of the closest matches that do not overlap, in text order."""
+    taken: list[tuple[int, int, int, str]] = []
+    for changed, _, first, last, name in sorted(places):
+        at = bisect_right(taken, (last + 1,))
+        if not at or taken[at - 1][1] < first:
+            taken.insert(at, (first, last, changed, name))
+    return [(first, changed, name) for first, _, changed, name in taken]
 
 
 def find_licenses(
@@ -132,28 +165,31 @@ def find_licenses(
 ) -> DataFrame:
     """One row per document and licence it names: ``license``, the first ``line`` and ``changed``.
 
-    Each line with a clue, and what follows it, is compressed with every known
-    notice as a dictionary.  The notices that shrink it most are compared word
-    by word; the closest wins if no more than ``changed_share`` of its words
-    differ, and ``changed`` counts those.  Documents without a notice, null
-    and empty texts have no row.
+    The words around each clue, across line breaks, are compressed with every
+    known notice as a dictionary.  The notices that shrink them are compared
+    word by word and count if no more than ``changed_share`` of their words
+    differ.  Where matches overlap, the closest wins; ``changed`` counts its
+    differing words.  Documents without a notice, null and empty texts have no
+    row.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     known = notices or NOTICES
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = _Notices(known)
-
-        @functools.lru_cache(maxsize=10_000)
-        def named(block: str) -> dict[str, int]:
-            return templates.named(block, changed_share)
+        templates = _Notices(known, changed_share)
+        named = functools.lru_cache(maxsize=10_000)(templates.named)
 
         for batch in batches:
             found: dict[tuple[int, str], tuple[int, int]] = {}
             for row, value in enumerate(batch.column("text")):
-                for line, block in _blocks(value.as_py() or ""):
-                    for name, changed in named(block).items():
-                        found.setdefault((row, name), (line, changed))
+                low = (value.as_py() or "").lower()
+                places = {
+                    (changed, length, begins[start], begins[end - 1], name)
+                    for begins, block in _blocks(low, templates.reach)
+                    for changed, length, start, end, name in named(block)
+                }
+                for first, changed, name in _apart(places):
+                    found.setdefault((row, name), (low.count("\n", 0, first), changed))
             if found:
                 at, names = zip(*found, strict=True)
                 line, changed = zip(*found.values(), strict=True)

@@ -53,3 +53,20 @@ def test_licences_are_named_by_their_closest_notice(spark):
     ]
     assert {r["changed"] for r in rows} == {0}
     assert licenses.find_licenses(df.limit(0)).collect() == []
+
+
+def _licences(spark, texts):
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return sorted((r["doc_id"], r["license"], r["line"], r["changed"]) for r in rows)
+
+
+def test_notices_wrapped_over_lines_are_found(spark):
+    gpl = """# Tool
+    # This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or
+    # (at your option) any later version."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+     * License, v. 2.0. If a copy of the MPL was not distributed with this
+     * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    assert _licences(spark, [gpl, mpl]) == [(0, "GPL-3.0", 1, 0), (1, "MPL-2.0", 0, 0)]
