@@ -70,3 +70,12 @@ def test_notices_wrapped_over_lines_are_found(spark):
      * License, v. 2.0. If a copy of the MPL was not distributed with this
      * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
     assert _licences(spark, [gpl, mpl]) == [(0, "GPL-3.0", 1, 0), (1, "MPL-2.0", 0, 0)]
+
+
+def test_every_notice_of_a_long_line_is_found(spark):
+    """Made-up prose with two notices on its one line, 5,000 words apart."""
+    words = [f"{a}{b}" for a in ("ten", "mar", "sol", "ri", "ka") for b in ("der", "na", "vo", "list", "mu", "ge")]
+    prose = " ".join(words[i * i % 29] for i in range(5000))
+    near = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    far = f"{prose} Licensed under CC BY 4.0. {prose} Licensed under the Mozilla Public License, version 2.0. {prose}"
+    assert _licences(spark, [near, far]) == [(0, "Apache-2.0", 0, 0), (0, "MIT", 0, 0), (1, "CC-BY-4.0", 0, 0), (1, "MPL-2.0", 0, 0)]
