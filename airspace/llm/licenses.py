@@ -15,19 +15,37 @@ from pyspark.sql import functions as F
 
 from airspace.sources.tables import read_table
 
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} General Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+    "later version."
+)
+#: All BSD licences open alike; what follows this clause tells them apart.
+_BSD = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+
 #: Usual wordings of licence notices, by SPDX identifier.
 NOTICES: dict[str, tuple[str, ...]] = {
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        _GNU.format("GNU Affero", "3"),
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
     ),
-    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+    "BSD-2-Clause": (
+        "Released under the BSD 2-Clause License.",
+        _BSD + "This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
+        "warranties",
+    ),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
+        _BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
@@ -42,14 +60,22 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        _GNU.format("GNU", "2"),
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        _GNU.format("GNU", "3"),
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        _GNU.format("GNU Lesser", "2.1"),
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        _GNU.format("GNU Lesser", "3"),
     ),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -66,6 +92,10 @@ NOTICES: dict[str, tuple[str, ...]] = {
 _CLUE = re.compile(r"licen|permission\W{1,20}is\b|public\W{1,20}domain|redistribut")
 #: A word or version number; the number of a list item is skipped.
 _WORD = re.compile(r"[.:;]\W{0,12}[0-9][.)](?=\s)|([a-z0-9]+(?:\.[0-9]+)?)")
+#: What tells a licence from its sisters: version numbers and these words may not differ.
+_TELLING = re.compile(
+    r"\b(?:v?([0-9]+(?:\.[1-9][0-9]*)?)(?:\.0)?|affero|lesser|library(?= general)|nc|sa|nd|noncommercial|sharealike|noderiv\w*)\b"
+)
 #: Bytes by which chance can make a block longer although it holds the notice.
 CHANCE_BYTES = 8
 #: Low bits of a cell in ``_Notices.places``: where the match starts.  The rest counts edits.
@@ -77,6 +107,11 @@ def wording(text: str) -> list[str]:
     return [m[1] for m in _WORD.finditer(text.lower()) if m[1]]
 
 
+def telling(words: list[str]) -> list[str]:
+    """The words that must be the same in a notice and in a text; 2.0 is the same version as 2."""
+    return [m[1] or m[0] for m in _TELLING.finditer(" ".join(words))]
+
+
 class _Notices:
     """Every notice, as a dictionary for compression and as numbered words."""
 
@@ -91,9 +126,9 @@ class _Notices:
                 content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 numbers = [self.numbers.setdefault(w, len(self.numbers)) for w in words]
                 given = zstandard.ZstdCompressor(dict_data=content, **options)
-                self.all.append((name, numbers, int(len(words) * changed_share), given))
+                self.all.append((name, numbers, telling(words), int(len(words) * changed_share), given))
         #: Words that the longest notice can take up in a text.
-        self.reach = max(len(numbers) + budget for _, numbers, budget, _ in self.all)
+        self.reach = max(len(numbers) + budget for _, numbers, _, budget, _ in self.all)
 
     @staticmethod
     def places(notice: list[int], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +148,13 @@ class _Notices:
         alone = len(self.plain.compress(packed))
         numbers = np.array([self.numbers.get(w, -1) for w in words])
         found = []
-        for name, notice, budget, given in self.all:
+        for name, notice, exact, budget, given in self.all:
             if len(given.compress(packed)) < alone + CHANCE_BYTES:
                 changed, starts = self.places(notice, numbers)
                 for end in np.flatnonzero(changed <= budget).tolist():
-                    found.append((int(changed[end]), -len(notice), int(starts[end]), end, name))
+                    start = int(starts[end])
+                    if telling(words[start:end]) == exact:
+                        found.append((int(changed[end]), -len(notice), start, end, name))
         return found
 
 
@@ -168,7 +205,8 @@ def find_licenses(
     The words around each clue, across line breaks, are compressed with every
     known notice as a dictionary.  The notices that shrink them are compared
     word by word and count if no more than ``changed_share`` of their words
-    differ.  Where matches overlap, the closest wins; ``changed`` counts its
+    differ, none of them a version number or another word that tells sister
+    licences apart.  Where matches overlap, the closest wins; ``changed`` counts its
     differing words.  Documents without a notice, null and empty texts have no
     row.
     """

@@ -79,3 +79,32 @@ def test_every_notice_of_a_long_line_is_found(spark):
     near = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
     far = f"{prose} Licensed under CC BY 4.0. {prose} Licensed under the Mozilla Public License, version 2.0. {prose}"
     assert _licences(spark, [near, far]) == [(0, "Apache-2.0", 0, 0), (0, "MIT", 0, 0), (1, "CC-BY-4.0", 0, 0), (1, "MPL-2.0", 0, 0)]
+
+
+def test_sister_licences_are_told_apart(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    opening = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:\n"
+    )
+    clauses = opening + (
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation\nand/or other materials provided with the distribution.\n"
+    )
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.\n"
+    )
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    texts = [
+        gnu.format("", 2), gnu.format("", 3), gnu.format("Lesser ", 3), gnu.format("Affero ", 3), gnu.format("", 1),
+        clauses + end, clauses + third + end, opening, "Licensed under the Apache License, Version 1.1.",
+        (clauses + third + end).replace("1.", "*").replace("2.", "*").replace("3.", "*"),
+    ]
+    assert [(i, name) for i, name, _, _ in _licences(spark, texts)] == [
+        (0, "GPL-2.0"), (1, "GPL-3.0"), (2, "LGPL-3.0"), (3, "AGPL-3.0"), (5, "BSD-2-Clause"), (6, "BSD-3-Clause"), (9, "BSD-3-Clause"),
+    ]
