@@ -32,6 +32,22 @@ def test_branches_that_a_site_repeats_go(spark):
     assert got[20] == "Call us now\nStory 7 tells of 7\nAnd ends with 7"
 
 
+def test_wrappers_named_like_side_parts_keep_the_article(spark):
+    """Alone on its host, and among pages that let the host's style tree judge."""
+    article = "<p>Story {0} is told at some length, and tells of {0}</p><p>It ends with {0}</p>"
+    side = "<div class='sidebar'>Popular this week: {0}</div>"
+    layouts = [
+        f"<div class='content has-sidebar'><h1>Head {{0}}</h1>{article}</div>{side}",
+        f"<article class='post category-social'><div class='entry-header'><h2>Head {{0}}</h2></div>{article}{side}</article>",
+        f"<form id='aspnetForm'><div class='entry-header'><h1>Head {{0}}</h1></div>{article}{side}</form>",
+    ]
+    pages = [(f"https://{n}-{i}.example/{j}", layout.format(f"{i}{j}")) for i, layout in enumerate(layouts) for n in (1, 8) for j in range(n)]
+    got = _texts(spark, pages)
+    for at, (url, _) in enumerate(pages):
+        told = url.split("-")[1][0] + url[-1]
+        assert got[at] == f"Head {told}\nStory {told} is told at some length, and tells of {told}\nIt ends with {told}"
+
+
 def test_licences_are_named_by_their_closest_notice(spark):
     texts = [
         "Some prose.\nReleased under the MIT License.\nMore prose.",
