@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -16,6 +17,12 @@ from airspace.sources.tables import read_table
 
 #: Characters of test items searched for in one pass over the documents.
 PASS_CHARS = 20_000_000
+#: Scripts written without spaces: Thai, Lao, Khmer, Burmese, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+#: A word; in the scripts above, two characters count as one.
+_WORD = re.compile(rf"[{_UNSPACED}]{{2}}|[^\W{_UNSPACED}]+")
+#: Two characters of one word.
+_JOINED = re.compile(rf"[^\W{_UNSPACED}]{{2}}")
 
 
 def plain(text: str | None) -> str:
@@ -23,6 +30,11 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins and ends between words."""
+    return not any(_JOINED.fullmatch(text, max(0, at - 1), at + 1) for at in (start, end))
+
+
 def pieces(item: str, budget: int) -> Iterator[tuple[int, str]]:
     """``item`` cut into ``budget + 1`` pieces of nearly equal length, with their offsets.
 
@@ -58,8 +70,9 @@ def least_edits(item: str, text: str) -> int:
 class _Search:
     """All pieces of a set of test items in one automaton."""
 
-    def __init__(self, items: dict[int, str], edit_share: float):
-        self.items = {i: (text, int(len(text) * edit_share)) for i, text in items.items()}
+    def __init__(self, items: dict[int, str], edit_share: float, min_chars: int):
+        self.short = {i for i, text in items.items() if len(text) < min_chars}
+        self.items = {i: (text, 0 if i in self.short else int(len(text) * edit_share)) for i, text in items.items()}
         at: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for i, (text, budget) in self.items.items():
             for offset, piece in pieces(text, budget):
@@ -78,6 +91,10 @@ class _Search:
                 starts[item].append(end + 1 - length - offset)
         for item, places in starts.items():
             pattern, budget = self.items[item]
+            if item in self.short:
+                if any(stands_alone(text, place, place + len(pattern)) for place in places):
+                    found[item] = 0
+                continue
             if pattern in text:
                 found[item] = 0
                 continue
@@ -101,6 +118,7 @@ def find_test_items(
     items: DataFrame,
     edit_share: float = 0.07,
     min_chars: int = 40,
+    min_words: int = 3,
     key: str = "doc_id",
     text: str = "text",
     item_key: str = "item_id",
@@ -112,9 +130,10 @@ def find_test_items(
     length; case and white space do not count.  Each item is cut into one piece
     more than it may have edits, all pieces are looked up in one scan of the
     text, and the surroundings of each hit are verified.  Items shorter than
-    ``min_chars`` could stand in any text by chance and are not searched for;
-    null items neither.  Items with equal text are reported each.  Only
-    documents with an item have rows.
+    ``min_chars`` must stand there unedited and as whole words; those that also
+    have fewer than ``min_words`` words could stand in any text by chance and are
+    not searched for, nor are null items.  Items with equal text are reported
+    each.  Only documents with an item have rows.
 
     The items go to the executors in passes of bounded size, so a large
     collection of benchmarks costs more passes, not more memory.
@@ -130,7 +149,7 @@ def find_test_items(
         texts = {i: text for i, (_, text) in part.items()}
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = _Search(texts, edit_share)
+            finder = _Search(texts, edit_share, min_chars)
             for batch in batches:
                 found = [
                     (row, part[i][0], edits)
@@ -150,7 +169,7 @@ def find_test_items(
     for number in range(passes):
         mine = numbered.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).collect()
         part = {i: (r["item"], plain(r["text"])) for i, r in enumerate(mine)}
-        part = {i: item for i, item in part.items() if len(item[1]) >= min_chars}
+        part = {i: item for i, item in part.items() if len(item[1]) >= min_chars or len(_WORD.findall(item[1])) >= min_words}
         results.append(rows.mapInArrow(search(part), schema) if part else docs.sparkSession.createDataFrame([], schema))
     found = results[0]
     for more in results[1:]:

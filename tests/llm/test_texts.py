@@ -253,6 +253,13 @@ def test_test_items_are_found_with_edits(docs, spark):
     assert decontamination.find_test_items(docs, items.limit(0)).collect() == []
 
 
+def test_short_test_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote the novel Moby-Dick?"), (2, "the"), (3, "is it far"), (4, "谁写了小说白鲸记")], "item_id int, text string")
+    texts = ["Q: who wrote  the novel\nMoby-Dick? A: Melville", "Who wrote the novel Moby Dick?", "this it farms", "Is it far?", "问题谁写了小说白鲸记吗", "is it farther; is it far"]
+    rows = decontamination.find_test_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert sorted(map(tuple, rows.collect())) == [(0, 1, 0), (3, 3, 0), (4, 4, 0), (5, 3, 0)]
+
+
 def test_empty_tables_give_empty_results(docs, spark, tmp_path):
     none, piece = docs.limit(0), _tokenizer("piece_bpe_32k.model")
     path = str(tmp_path / "none")
