@@ -21,6 +21,11 @@ def split_lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
+def text_hash(text: str) -> Column:
+    """Tells documents with the same key apart."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def keep_bitmaps(
     docs: DataFrame, min_docs: int = 10, min_chars: int = 1, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -35,27 +40,28 @@ def keep_bitmaps(
     Line hashes are range-partitioned together with the document, so the
     copies of one very common line spread over many tasks, and sorted by
     document and position.  Each partition counts the first occurrence in each
-    document before the counts of a line meet.  Keys must be unique; rows
-    without a key are ignored.
+    document before the counts of a line meet.
+
+    A document is known by its key, which may be null, and by ``text_hash``, so
+    different texts under one key stay apart.  Repeated rows count one by one.
     """
     lines = (
-        docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("doc"), F.posexplode(split_lines(text)).alias("pos", "line"))
-        .select("doc", "pos", line_key(F.col("line")).alias("k"))
+        docs.select(F.col(key).alias("doc"), text_hash(text).alias("text_hash"), F.posexplode(split_lines(text)).alias("pos", "line"))
+        .select("doc", "text_hash", "pos", line_key(F.col("line")).alias("k"))
         .where(F.char_length("k") >= min_chars)
         # Two 64-bit hashes: one alone would confuse lines in a very large corpus.
-        .select("doc", "pos", F.xxhash64("k").alias("h1"), F.xxhash64(F.lit(1), "k").alias("h2"))
+        .select("doc", "text_hash", "pos", F.xxhash64("k").alias("h1"), F.xxhash64(F.lit(1), "k").alias("h2"))
     )
-    in_doc = Window.partitionBy("h1", "h2", "doc").orderBy("pos")
-    ranged = lines.repartitionByRange("h1", "h2", "doc").withColumn("nth", F.row_number().over(in_doc))
+    # Repeated rows tie for the first place, so each of them counts.
+    in_doc = Window.partitionBy("h1", "h2", "doc", "text_hash").orderBy("pos")
+    ranged = lines.repartitionByRange("h1", "h2", "doc", "text_hash").withColumn("nth", F.rank().over(in_doc))
     common = ranged.where("nth = 1").groupBy("h1", "h2").count().where(F.col("count") >= min_docs)
     return (
         ranged.join(common, ["h1", "h2"])
-        .groupBy("doc", F.expr("pos div 64").alias("word"))
+        .groupBy("doc", "text_hash", F.expr("pos div 64").alias("word"))
         .agg(F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, pos % 64)"))).alias("bits"))
-        .groupBy("doc")
+        .groupBy(F.col("doc").alias(key), "text_hash")
         .agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("keep"))
-        .withColumnRenamed("doc", key)
     )
 
 
@@ -77,14 +83,15 @@ def drop_repeated_lines(
     the counts ``n_lines`` (before) and ``n_dropped``.  A null text counts as
     one empty line and stays, as an empty text.
     """
-    keep = keep_bitmaps(docs, min_docs, min_chars, key, text).select(F.col(key).alias("_doc"), "keep")
+    keep = keep_bitmaps(docs, min_docs, min_chars, key, text).select(F.col(key).alias("_doc"), F.col("text_hash").alias("_of"), "keep")
     gone = F.col("_gone")
     kept = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone), lambda i: F.get("_lines", i)
     )
     return (
         docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-        .join(keep, F.col("_key") == F.col("_doc"), "left")
+        .withColumn("_hash", text_hash("_text"))
+        .join(keep, F.col("_key").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_of")), "left")
         .select("_key", "_text", split_lines("_text").alias("_lines"), dropped_lines("keep").alias("_gone"))
         .select(
             F.col("_key").alias(key),

@@ -111,26 +111,31 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` without words covered by a ``length``-word window that an earlier document has.
 
-    Earlier means a smaller ``key``; windows are judged on the texts as given.
-    Returns ``key``, ``text`` (the kept words joined by one space), ``n_words``
-    and ``n_removed``.  Texts shorter than a window lose nothing; a null text
-    has no words.  Keys must be unique.
+    Earlier means a smaller ``key``, a null one coming last; among different
+    texts under one key, one of them counts as earlier.  Rows equal in key and
+    text are one document and treated alike.  Windows are judged on the texts
+    as given.  Returns ``key``, ``text`` (the kept words joined by one space),
+    ``n_words`` and ``n_removed``, for every row.  Texts shorter than a window
+    lose nothing; a null text has no words.
 
     Whole copies are found first by a digest, so only the first copy of a text
     goes through the search.  Its half-length seeds are range-partitioned with
     their document, so a passage in very many documents spreads over tasks.
     """
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("key is not null")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(whole).alias("digest"))
+    rows = docs.select(place.alias("key"), whole.alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    digests = rows.select("key", F.xxhash64("text").alias("d1"), F.xxhash64(F.lit(1), "text").alias("d2"))
+    digests = rows.select("key", F.col("key.digest").alias("d1"), F.xxhash64(F.lit(1), "text").alias("d2"))
     firsts = digests.groupBy("d1", "d2").agg(F.min("key").alias("first")).select("first")
     originals = rows.join(firsts, F.col("key") == F.col("first")).select("key", "text")
 
-    found = originals.mapInArrow(_seed_rows(length), f"h long, key {kind}")
+    # Seeds only suggest where to look, so a hash of the document's key is enough for them.
+    found = originals.select(F.xxhash64("key").alias("key"), "text").mapInArrow(_seed_rows(length), "h long, key long")
     again = found.repartitionByRange("h", "key").sortWithinPartitions("h", "key").mapInArrow(_repeated, found.schema)
     hopeful = again.groupBy(F.col("key").alias("doc")).agg(F.collect_list("h").alias("seeds"))
     windows = stored(
-        rows.join(hopeful, F.col("key") == F.col("doc")).select("key", "text", "seeds")
+        rows.join(hopeful, F.xxhash64("key") == F.col("doc")).select("key", "text", "seeds")
         .mapInArrow(_window_rows(length), f"h long, key {kind}, pos int"),
         "repeated-windows",
     )
@@ -145,7 +150,7 @@ def remove_repeated_passages(
         .select("key", "text", F.col("first").isNull().alias("copy"), "starts")
         .mapInArrow(_cut(length), f"key {kind}, text string, n_words long, n_removed long")
     )
-    return cut.select(F.col("key").alias(key), F.col("text").alias(text), "n_words", "n_removed")
+    return cut.select(F.col("key.key").alias(key), F.col("text").alias(text), "n_words", "n_removed")
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
