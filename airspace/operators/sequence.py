@@ -119,3 +119,30 @@ def row_sequence(
     offsets = running_sum(counts, [key], t, "_n", "_before", inclusive=False).drop("_n")
     seq = local.join(offsets, [key, t], "inner")
     return seq.withColumn(out, (F.col("_before") + F.col("_rn")).cast("int")).drop("_rn", "_before")
+
+
+def latest_as_of(
+    events: DataFrame, facts: DataFrame, key: str, t: str, values: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """``events`` with the ``values`` of the latest fact about their key that is not later than they are.
+
+    Both tables have the columns ``key`` and ``t``; of several facts at one
+    time the one with the largest ``order`` columns counts.  Events without a
+    key, or before the first fact, get NULLs.  Facts about a key are looked up
+    within a UTC day; only the last of each day is passed on to later days, so
+    a busy key is spread over tasks by day.
+    """
+    fact = F.struct(t, *order, *values)
+    known = facts.where(F.col(key).isNotNull()).groupBy(key, t).agg(F.max(fact).alias("_fact"))
+    rows = _with_day(events.select(key, t, F.struct(*events.columns).alias("_event")).unionByName(known, allowMissingColumns=True), t)
+
+    days = rows.groupBy(key, _DAY).agg(F.max("_fact").alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(F.col(key).alias("_of"), F.col(_DAY).alias("_on"), F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+
+    # At equal times the range frame takes the fact along with the event.
+    so_far = Window.partitionBy(key, _DAY).orderBy(t).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_today", F.max("_fact").over(so_far)).where(F.col("_event").isNotNull())
+    joined = found.join(carried, (F.col(key) == F.col("_of")) & (F.col(_DAY) == F.col("_on")), "left")
+    latest = joined.select("_event", F.coalesce("_today", "_carried").alias("_latest"))
+    return latest.select("_event.*", *[F.col(f"_latest.{v}").alias(v) for v in values])

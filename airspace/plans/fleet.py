@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airspace.operators import geo as G
+from airspace.operators import logbook as L
 from airspace.operators import quality as Q
 from airspace.operators import reference as R
 from airspace.operators import tracks as K
+from airspace.plans.feeds import airport_messages
 from airspace.sources.tables import read_table
 
 
@@ -308,3 +310,50 @@ SELECT o.api_id AS origin_api_id, z.api_id AS destination_api_id, count(*) AS fl
 FROM f LEFT JOIN n o ON f.a[2] = o.lon AND f.a[3] = o.lat LEFT JOIN n z ON f.b[2] = z.lon AND f.b[3] = z.lat
 GROUP BY 1, 2
 """
+
+
+def airport_movement_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every takeoff and landing with its airport, described as the airport feed had it at that moment."""
+    return L.airport_movement_log(_pos(spark, root), read_table(spark, root, "airports"), airport_messages(spark, root))
+
+
+def flight_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight: from where to where, when and how far, with the aircraft's registry details."""
+    return L.flight_log(_pos(spark, root), read_table(spark, root, "airports"), _registry(spark, root))
+
+
+FLIGHT_LOG_SQL = """
+WITH u AS (SELECT DISTINCT * REPLACE (lower(icao24) AS icao24) FROM flight_positions WHERE icao24 IS NOT NULL),
+p AS (
+  SELECT icao24, ingestion_time AS t, on_ground, NULLIF(trim(callsign, ' '), '') AS c, longitude AS lon, latitude AS lat,
+         coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS located FROM u),
+g AS (
+  SELECT *, CASE WHEN epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY icao24 ORDER BY t)) <= 900000000
+                 THEN 0 ELSE 1 END AS s FROM p),
+k AS (SELECT *, sum(s) OVER (PARTITION BY icao24 ORDER BY t RANGE UNBOUNDED PRECEDING) AS leg FROM g),
+m AS (
+  SELECT icao24, leg, """ + _HAVERSINE.format(lat1="plat", lon1="plon", lat2="lat", lon2="lon") + """ AS km
+  FROM (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon FROM k WHERE located
+        WINDOW w AS (PARTITION BY icao24, leg ORDER BY t, lon, lat))),
+x AS (SELECT icao24, leg, sum(km) AS km FROM m GROUP BY 1, 2),
+c AS (
+  SELECT icao24, leg, min((-n, c))[2] AS callsign
+  FROM (SELECT icao24, leg, c, count(*) AS n FROM k WHERE c IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+f AS (
+  SELECT icao24, leg, min(t) FILTER (WHERE on_ground = false) AS dep, max(t) FILTER (WHERE on_ground = false) AS arr,
+         min((t, lon, lat)) FILTER (WHERE located) AS a, max((t, lon, lat)) FILTER (WHERE located) AS b
+  FROM k GROUP BY 1, 2 HAVING bool_or(on_ground = false)),
+e AS (SELECT DISTINCT unnest([a, b]) AS spot FROM f),
+q AS (SELECT DISTINCT spot[2] AS lon, spot[3] AS lat FROM e WHERE spot IS NOT NULL),
+d AS (
+  SELECT q.lon, q.lat, r.api_id,
+         """ + _HAVERSINE.format(lat1="q.lat", lon1="q.lon", lat2="r.latitude", lon2="r.longitude") + """ AS km
+  FROM q JOIN airports r ON r.api_id IS NOT NULL AND r.latitude BETWEEN greatest(-90, q.lat - 0.1) AND least(90, q.lat + 0.1)
+    AND r.longitude BETWEEN -180 AND 180),
+n AS (SELECT lon, lat, min((km, api_id))[2] AS api_id FROM d WHERE km <= 10 GROUP BY 1, 2)
+SELECT f.icao24, dep AS departure_time, arr AS arrival_time, c.callsign, o.api_id AS origin_api_id,
+       z.api_id AS destination_api_id, coalesce(x.km, 0) AS distance_km, g.registration, g.typecode, g.operator
+FROM f LEFT JOIN x ON f.icao24 = x.icao24 AND f.leg = x.leg LEFT JOIN c ON f.icao24 = c.icao24 AND f.leg = c.leg
+LEFT JOIN n o ON f.a[2] = o.lon AND f.a[3] = o.lat LEFT JOIN n z ON f.b[2] = z.lon AND f.b[3] = z.lat
+LEFT JOIN aircraft_registry g ON lower(g.icao24) = f.icao24
+"""
