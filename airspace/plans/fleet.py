@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airspace.operators import geo as G
 from airspace.operators import logbook as L
+from airspace.operators import outlines as O
 from airspace.operators import quality as Q
 from airspace.operators import reference as R
 from airspace.operators import tracks as K
@@ -357,3 +358,13 @@ FROM f LEFT JOIN x ON f.icao24 = x.icao24 AND f.leg = x.leg LEFT JOIN c ON f.ica
 LEFT JOIN n o ON f.a[2] = o.lon AND f.a[3] = o.lat LEFT JOIN n z ON f.b[2] = z.lon AND f.b[3] = z.lat
 LEFT JOIN aircraft_registry g ON lower(g.icao24) = f.icao24
 """
+
+
+def plausible_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Located reports of each flight leg without position jumps above 350 m/s."""
+    return O.plausible_tracks(_pos(spark, root), 350.0)
+
+
+def route_outlines(spark: SparkSession, root: str) -> DataFrame:
+    """The few points of each flight leg that draw its route to within 1 km."""
+    return O.route_outlines(_pos(spark, root), 1.0)
