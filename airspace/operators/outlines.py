@@ -8,6 +8,8 @@ its raw reports.  What comes back are only the points to drop or to keep.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,7 +36,7 @@ def longest_chain(seconds: np.ndarray, lat: np.ndarray, lon: np.ndarray, weight:
 
     For each point, the heaviest chain that ends there is looked up among the
     points before it, from the latest backwards.  The search stops where no
-    earlier chain can be heavier, for most points in the first block.
+    earlier chain can be heavier, for most points in the first block of them.
     """
 
     def can_follow(i, j) -> np.ndarray:
@@ -45,9 +47,10 @@ def longest_chain(seconds: np.ndarray, lat: np.ndarray, lon: np.ndarray, weight:
         return np.ones(count, bool)
     best, heaviest, before = weight.astype(np.int64), np.zeros(count, np.int64), np.full(count, -1)
     for j in range(count):
-        found, stop = 0, j
+        found, stop, size = 0, j, _BLOCK
         while stop > 0 and heaviest[stop - 1] > found:
-            i = np.arange(max(0, stop - _BLOCK), stop)
+            i = np.arange(max(0, stop - size), stop)
+            size *= 2
             chains = np.where(can_follow(i, j), best[i], 0)
             top = int(chains.argmax())
             if chains[top] > found:
@@ -88,20 +91,30 @@ def plausible_tracks(pos: DataFrame, max_speed: float = 350.0, gap_seconds: floa
     return located.join(known, ["icao24", "ingestion_time", "longitude", "latitude"], "left_anti").select(*pos.columns)
 
 
+def _cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cross product of two single vectors, without the overhead of numpy's general one."""
+    (a0, a1, a2), (b0, b1, b2) = a.tolist(), b.tolist()
+    return np.array([a1 * b2 - a2 * b1, a2 * b0 - a0 * b2, a0 * b1 - a1 * b0])
+
+
 def _from_arc_km(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances of unit vectors from the shortest arc between ``a`` and ``b``."""
 
-    def apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-        return 2 * np.arcsin(np.clip(np.linalg.norm(p - q, axis=-1) / 2, 0, 1))
+    def apart(q: np.ndarray) -> np.ndarray:
+        off = points - q
+        return np.sqrt((off * off).sum(axis=1))
 
-    ends = np.minimum(apart(points, a), apart(points, b))
-    normal = np.cross(a, b)
-    size = np.linalg.norm(normal)
-    if size < 1e-12:  # one place, or opposite ones without a shortest arc
-        return ends * EARTH_RADIUS_KM
-    normal = normal / size
-    beside = (points @ np.cross(normal, a) >= 0) & (points @ np.cross(b, normal) >= 0)
-    return np.where(beside, np.arcsin(np.clip(np.abs(points @ normal), 0, 1)), ends) * EARTH_RADIUS_KM
+    chords = np.minimum(apart(a), apart(b))
+    normal = _cross(a, b)
+    size = math.sqrt(normal @ normal)
+    if size >= 1e-12:  # else they are one place, or opposite ones without a shortest arc
+        normal /= size
+        beside = (points @ _cross(normal, a) >= 0) & (points @ _cross(b, normal) >= 0)
+        # The chord to the nearest point of the whole circle, from the height above its plane.
+        height = np.abs(points @ normal)
+        across = height * np.sqrt(2 / (1 + np.sqrt(np.maximum(0, 1 - height * height))))
+        chords = np.where(beside, across, chords)
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1, chords / 2))
 
 
 def outline(lat: np.ndarray, lon: np.ndarray, max_error_km: float) -> np.ndarray:
@@ -124,15 +137,13 @@ def outline(lat: np.ndarray, lon: np.ndarray, max_error_km: float) -> np.ndarray
             middle = i + 1 + int(off.argmax())
             kept.add(middle)
             stretches += [(i, middle), (middle, j)]
-    line, again = sorted(kept), True
-    while again:
-        again, at = False, 1
-        while at < len(line) - 1:
-            if errors(line[at - 1], line[at + 1]).max() <= max_error_km:
-                del line[at]
-                again = True
-            else:
-                at += 1
+    line, at = sorted(kept), 1
+    while at < len(line) - 1:
+        if errors(line[at - 1], line[at + 1]).max() <= max_error_km:
+            del line[at]
+            at = max(1, at - 1)  # its neighbours must be looked at anew
+        else:
+            at += 1
     return np.array(line)
 
 
