@@ -8,4 +8,4 @@ or a large cluster.  Streaming jobs reuse the same functions under Structured
 Streaming.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

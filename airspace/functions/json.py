@@ -16,6 +16,17 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# From a private range of Unicode, so that no feed uses it as text.
+_MARK = "\ue000"
+# Strings and everything else up to the next bare number, from where the last match ended.
+_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _numbers_as_text(c: Column) -> Column:
+    """JSON text with every number turned into a marked string, which no parser rewrites."""
+    return F.regexp_replace(c, _NUMBER, f'$1"{_MARK}$2"')
+
+
 # Characters JSON allows around a document.
 JSON_WHITESPACE = " \t\n\r"
 
@@ -32,15 +43,12 @@ def first_char(c) -> Column:
 def is_valid_json(c) -> Column:
     """The text is exactly one complete, well-formed JSON document.
 
-    Wrapped in brackets, one valid document is a one-element array, and with
-    another element behind it a two-element one.  A second document makes the
-    first array longer; a stray closing bracket ends it early, and then the
-    second array has one element too few.  NULL text is not valid.
+    In an array with a mark behind it, a single valid document leaves the mark
+    in second place.  A second document or a stray closing bracket moves it,
+    and a malformed one ends the reading before it.  NULL text is not valid.
     """
-    text = _c(c)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+    marked = F.concat(F.lit("["), _c(c), F.lit(f',"{_MARK}"]'))
+    return F.coalesce(F.get_json_object(marked, "$[1]") == _MARK, F.lit(False))
 
 
 def is_json_object(c) -> Column:
@@ -74,12 +82,26 @@ def member_json(c, path: str) -> Column:
 def parse_states(c) -> Column:
     """The ``states`` member as a list of vectors of text, NULL when it is not one.
 
-    Each slot keeps the text as sent: JSON numbers as written, ``true`` or
-    ``false``, and NULL for JSON null.  A scalar element voids the list.
+    Each slot keeps the text as sent: ``true`` or ``false``, NULL for JSON
+    null, and numbers with their value; see ``parse_states_as_written``.  A
+    scalar element voids the list.
     """
     return F.from_json(member_text(c, "states"), STATES_TYPE)
 
 
+def parse_states_as_written(c) -> Column:
+    """``parse_states`` with every number exactly as sent, such as ``2.50`` or ``1e3``.
+
+    Costs two more passes over the text than reading numbers by value.
+    """
+    c = _c(c)
+    # A list sent as a string shows its numbers only once it is taken out.
+    states = _numbers_as_text(F.get_json_object(_numbers_as_text(c), "$.states"))
+    restored = f'"?{_MARK}([0-9.eE+-]+)"?'
+    vectors = F.from_json(F.when(is_valid_json(c), states), STATES_TYPE)
+    return F.transform(vectors, lambda v: F.transform(v, lambda x: F.when(F.contains(x, F.lit(_MARK)), F.regexp_replace(x, restored, "$1")).otherwise(x)))
+
+
 def parse_items(c) -> Column:
     """The ``items`` member as a list of raw JSON texts, NULL when it is not a list.
 

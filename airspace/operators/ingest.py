@@ -38,8 +38,9 @@ def explode_states(messages: DataFrame, keep: tuple[str, ...] = ("record_id",))
 
     Records whose ``states`` is missing, null, empty, malformed or holds a
     scalar element yield nothing; a null vector yields a NULL ``state``.
+    Numbers are kept exactly as written.
     """
-    return messages.select(*keep, F.explode(J.parse_states("json_value")).alias("state"))
+    return messages.select(*keep, F.explode(J.parse_states_as_written("json_value")).alias("state"))
 
 
 def _slot(state: Column, slot: int, kind: str) -> Column:
@@ -64,7 +65,7 @@ def state_columns(state: str | Column = "state") -> list[Column]:
 
 def parse_positions(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flight-feed records to the fourteen parsed position columns, one row per vector."""
-    states = explode_states(messages, keep=keep)
+    states = messages.select(*keep, F.explode(J.parse_states("json_value")).alias("state"))
     return states.select(*keep, *state_columns("state"))
 
 

@@ -97,8 +97,10 @@ def _flights_agg_writer(members_path: str, agg_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Members lie by hour, then batch.  Only the hours this batch touched
-        # change; they alone are listed, read and computed anew.
-        write_batch(minute_members(batch).sortWithinPartitions("hour"), members_path, batch_id, ("hour",))
+        # change; they alone are listed, read and computed anew.  Each hour's
+        # members come together first, so that a batch writes one file for it
+        # (more only if it is too large for one task).
+        write_batch(minute_members(batch).hint("rebalance", "hour"), members_path, batch_id, ("hour",))
         if not batch_rows(spark, members_path, batch_id, ("hour",)):
             return
         reader = spark.read.option("basePath", members_path)

@@ -1,10 +1,9 @@
 """Current-state tables kept up to date by streaming queries.
 
-Per-key state lives in Spark's state store, keyed by aircraft, record or
-airport, so it is partitioned over the cluster and checkpointed with the
-query.  Each micro-batch emits only the keys it changed (update mode) and
-appends them to a change table partitioned by batch id; the current table is
-the latest change per key, resolved by an aggregate when it is read.
+Each micro-batch is reduced to the best row per aircraft or airport and appended
+to a change table.  The current table is the best change per key, resolved by an
+aggregate when it is read; snapshots keep that read short (see ``compaction``).
+De-duplication keeps the keys it has seen in Spark's state store.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airspace.functions.ordering import first_per_key, sort_key
+from airspace.functions.ordering import sort_key
 from airspace.operators.airports import airport_candidates, current_airports
 from airspace.operators.ingest import flatten_airports, parse_airport_feed
 from airspace.operators.quality import altitude_anomalies
@@ -27,7 +26,8 @@ from airspace.schemas import (
     POSITION_COLUMNS,
     POSITION_SCHEMA,
 )
-from airspace.streaming.sinks import BATCH, read_batches, write_batch
+from airspace.streaming.compaction import merging_writer, read_merged
+from airspace.streaming.sinks import write_batch
 
 # Among an aircraft's rows at its latest time, the smallest by these wins.
 LATEST_TIEBREAK = ["callsign", "origin_country", "longitude", "latitude", "baro_altitude", "velocity"]
@@ -56,8 +56,8 @@ def _latest_order():
 def latest_position_state(positions: DataFrame) -> DataFrame:
     """Per aircraft, its row with the largest ingestion time (ties: smallest by the tiebreak).
 
-    The ranking and the row are packed into one struct whose minimum is the
-    aggregation state, so a row older than the stored one never replaces it.
+    The ranking and the row are packed into one struct whose minimum is taken,
+    so a row older than a stored one never replaces it, in whatever order they meet.
     """
     keyed = positions.where(F.col("icao24").isNotNull()).withColumn("_k_t", F.unix_micros("ingestion_time"))
     payload = [c for c in POSITION_COLUMNS if c != "icao24"]
@@ -70,15 +70,13 @@ def start_latest_positions(
     positions: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True, trigger: str | None = None
 ) -> StreamingQuery:
     """Maintain each aircraft's most recent position as positions stream in."""
-    return _start(latest_position_state(positions), _append(changes_path), checkpoint, "update", available_now, trigger)
+    writer = merging_writer(changes_path, latest_position_state, latest_position_state)
+    return _start(positions, writer, checkpoint, "append", available_now, trigger)
 
 
 def read_latest_positions(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current-position table: each aircraft's row from its latest change."""
-    changes = read_batches(spark, changes_path, POSITION_SCHEMA, keep_batch=True)
-    return first_per_key(changes, ["icao24"], [(BATCH, "desc")], payload=POSITION_COLUMNS[1:]).select(
-        *POSITION_COLUMNS
-    )
+    """The current-position table: each aircraft's most recent row."""
+    return read_merged(spark, changes_path, POSITION_SCHEMA, latest_position_state).select(*POSITION_COLUMNS)
 
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -128,6 +126,11 @@ def feed_airport_state(pages: DataFrame) -> DataFrame:
     lowest in both), then the latest record and position in the page.
     """
     rows = flatten_airports(parse_airport_feed(pages, keep=("record_id",)), keep=("record_id", "item_index"))
+    return best_airport_versions(rows)
+
+
+def best_airport_versions(rows: DataFrame) -> DataFrame:
+    """Of flat airport rows with their ``record_id`` and ``item_index``, the best version per airport id."""
     keyed = rows.where(F.col("api_id").isNotNull()).select(
         *AIRPORT_COLUMNS, "record_id", F.col("item_index").cast("int").alias("item_index"),
         F.col("version").alias("_k_version"),
@@ -145,12 +148,13 @@ def feed_airport_state(pages: DataFrame) -> DataFrame:
 def start_airport_upsert(
     pages: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True, trigger: str | None = None
 ) -> StreamingQuery:
-    """Merge streamed airport pages into the current-airport state by ``api_id``.
+    """Merge streamed airport pages into the current-airport table by ``api_id``.
 
-    State and checkpoint make a restart resume without merging a page twice;
-    the merged rows of each batch are appended to the change table.
+    The best version of each airport in a batch is appended to the change
+    table.  A restart resumes after the last page that was merged.
     """
-    return _start(feed_airport_state(pages), _append(changes_path), checkpoint, "update", available_now, trigger)
+    writer = merging_writer(changes_path, feed_airport_state, best_airport_versions)
+    return _start(pages, writer, checkpoint, "append", available_now, trigger)
 
 
 def read_current_airports(spark: SparkSession, stored: DataFrame, changes_path: str | None) -> DataFrame:
@@ -159,7 +163,6 @@ def read_current_airports(spark: SparkSession, stored: DataFrame, changes_path:
     if changes_path is not None:
         # Only the column types come from this empty feed.
         state = feed_airport_state(spark.createDataFrame([], AIRPORT_MESSAGE_SCHEMA))
-        changes = read_batches(spark, changes_path, state.schema, keep_batch=True)
-        feed = first_per_key(changes, ["api_id"], [(BATCH, "desc")], payload=[c for c in changes.columns if c not in ("api_id", BATCH)])
+        feed = read_merged(spark, changes_path, state.schema, best_airport_versions)
     return current_airports(airport_candidates(stored, feed))
 

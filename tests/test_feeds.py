@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from airspace.functions.json import is_valid_json
 from airspace.operators import ingest as I
 from airspace.operators import quality as Q
 from airspace.plans import feeds
@@ -155,3 +156,21 @@ def test_edge_records_explode(edge):
     assert got[1][3] == "0" and got[1][8] == "false" and got[1][12] is None and got[1][5] == "2.5"
     assert got[8] is None
     assert len(got[11]) == 19
+
+
+def test_explode_keeps_numbers_as_written(spark):
+    """Also in nested lists, in a list sent as a string, and beside texts that look like numbers or JSON."""
+    vector = r'["a,1.50]", 2.50, 1e3, -0.0, 12345678901234567890, [1.0, "2.0"], "3.10", "\"4.0", true, null, -7]'
+    want = ["a,1.50]", "2.50", "1e3", "-0.0", "12345678901234567890", '[1.0,"2.0"]', "3.10", '"4.0', "true", None, "-7"]
+    quoted = json.dumps(f"[{vector}]")
+    texts = [f'{{"time": 1.0, "states": [{vector}], "x": "9"}}', f'{{"states": {quoted}, "note": "5, 6"}}']
+    rows = I.explode_states(spark.createDataFrame(list(enumerate(texts)), "record_id bigint, json_value string")).collect()
+    assert [r["state"] for r in sorted(rows)] == [want, want]
+
+
+@pytest.mark.parametrize(("text", "valid"), [
+    ("{}", True), (" [1, 2] ", True), ("1", True), ('"a"', True), ("null", True), ("", False), (" ", False), ("{", False),
+    ("{}{}", False), ("{},{}", False), ("1],[2", False), ("]", False), ("{}]", False), ('{"a": 1,}', False), ('{"a": [1}', False), (None, False),
+])
+def test_documents_are_checked_whole(spark, text, valid):
+    assert spark.createDataFrame([(text,)], "t string").select(is_valid_json("t")).first()[0] is valid
