@@ -123,34 +123,36 @@ def remove_repeated_passages(
     their document, so a passage in very many documents spreads over tasks.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(whole).alias("digest"))
-    rows = docs.select(place.alias("key"), whole.alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    digests = rows.select("key", F.col("key.digest").alias("d1"), F.xxhash64(F.lit(1), "text").alias("d2"))
-    firsts = digests.groupBy("d1", "d2").agg(F.min("key").alias("first")).select("first")
-    originals = rows.join(firsts, F.col("key") == F.col("first")).select("key", "text")
-
-    # Seeds only suggest where to look, so a hash of the document's key is enough for them.
-    found = originals.select(F.xxhash64("key").alias("key"), "text").mapInArrow(_seed_rows(length), "h long, key long")
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(whole).alias("digest"), whole.alias("text"))
+    # One number for each document, by which all joins below are dealt.
+    rows = rows.withColumn("id", F.xxhash64("key", "digest"))
+    place = F.struct(F.col("key").isNull().alias("none"), "key", "digest")
+    kind = rows.select(place.alias("at")).schema["at"].dataType.simpleString()
+    digests = rows.select("key", "digest", F.xxhash64(F.lit(1), "text").alias("digest2"))
+    firsts = digests.groupBy("digest", "digest2").agg(F.min("key").alias("least")).select(F.xxhash64("least", "digest").alias("first"))
+    originals = rows.join(firsts, F.col("id") == F.col("first")).select(F.col("id").alias("key"), "text")
+
+    found = originals.mapInArrow(_seed_rows(length), "h long, key long")
     again = found.repartitionByRange("h", "key").sortWithinPartitions("h", "key").mapInArrow(_repeated, found.schema)
     hopeful = again.groupBy(F.col("key").alias("doc")).agg(F.collect_list("h").alias("seeds"))
     windows = stored(
-        rows.join(hopeful, F.xxhash64("key") == F.col("doc")).select("key", "text", "seeds")
+        rows.join(hopeful, F.col("id") == F.col("doc")).select(place.alias("key"), "text", "seeds")
         .mapInArrow(_window_rows(length), f"h long, key {kind}, pos int"),
         "repeated-windows",
     )
     earliest = windows.groupBy("h").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
     starts = (
         windows.join(earliest, "h").where("key > least")
-        .groupBy(F.col("key").alias("doc")).agg(F.collect_list("pos").alias("starts"))
+        .groupBy(F.xxhash64("key.key", "key.digest").alias("doc"), F.col("key.digest").alias("of")).agg(F.collect_list("pos").alias("starts"))
     )
+    # The digest is compared as well, in a form that leaves the join dealt by the number alone.
+    same = (F.col("id") == F.col("doc")) & (F.col("digest").bitwiseXOR(F.col("of")) == 0)
     cut = (
-        rows.join(firsts, F.col("key") == F.col("first"), "left")
-        .join(starts, F.col("key") == F.col("doc"), "left")
+        rows.join(firsts, F.col("id") == F.col("first"), "left").join(starts, same, "left")
         .select("key", "text", F.col("first").isNull().alias("copy"), "starts")
-        .mapInArrow(_cut(length), f"key {kind}, text string, n_words long, n_removed long")
+        .mapInArrow(_cut(length), f"key {rows.schema['key'].dataType.simpleString()}, text string, n_words long, n_removed long")
     )
-    return cut.select(F.col("key.key").alias(key), F.col("text").alias(text), "n_words", "n_removed")
+    return cut.select(F.col("key").alias(key), F.col("text").alias(text), "n_words", "n_removed")
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
