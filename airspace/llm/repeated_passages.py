@@ -53,7 +53,7 @@ def _seed_rows(length: int):
             found = [np.unique(seeds(words_of(t.as_py()), length)) for t in batch.column("text")]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             hashes = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("key").take(pa.array(rows))], ["h", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("id").take(pa.array(rows))], ["h", "key"])
 
     return run
 
@@ -130,7 +130,8 @@ def remove_repeated_passages(
     kind = rows.select(place.alias("at")).schema["at"].dataType.simpleString()
     digests = rows.select("key", "digest", F.xxhash64(F.lit(1), "text").alias("digest2"))
     firsts = digests.groupBy("digest", "digest2").agg(F.min("key").alias("least")).select(F.xxhash64("least", "digest").alias("first"))
-    originals = rows.join(firsts, F.col("id") == F.col("first")).select(F.col("id").alias("key"), "text")
+    # With all columns, so that the texts are shuffled once for this and the next search.
+    originals = rows.join(firsts, F.col("id") == F.col("first")).select(*rows.columns)
 
     found = originals.mapInArrow(_seed_rows(length), "h long, key long")
     again = found.repartitionByRange("h", "key").sortWithinPartitions("h", "key").mapInArrow(_repeated, found.schema)
