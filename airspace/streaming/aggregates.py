@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,35 +95,47 @@ def aggregate_members(members: DataFrame) -> DataFrame:
     )
 
 
-def _flights_agg_writer(members_path: str, agg_path: str):
+def hourly_writer(
+    members_path: str, table_path: str, prepare: Callable[[DataFrame], DataFrame], aggregate: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps a table of aggregates current, hour by hour.
+
+    ``prepare`` turns a batch into member rows with an ``hour``, which are
+    stored; ``aggregate`` turns all members of some hours into these hours' rows.
+    """
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Members lie by hour, then batch.  Only the hours this batch touched
         # change; they alone are listed, read and computed anew.  Each hour's
         # members come together first, so that a batch writes one file for it
         # (more only if it is too large for one task).
-        write_batch(minute_members(batch).hint("rebalance", "hour"), members_path, batch_id, ("hour",))
+        write_batch(prepare(batch).hint("rebalance", "hour"), members_path, batch_id, ("hour",))
         if not batch_rows(spark, members_path, batch_id, ("hour",)):
             return
         reader = spark.read.option("basePath", members_path)
         written = reader.parquet(f"{members_path}/hour=*/{BATCH}={batch_id}")
         hours = [r[0] for r in written.select("hour").distinct().collect()]
-        touched = reader.parquet(*[f"{members_path}/hour={hour}" for hour in hours])
-        members = touched.groupBy("hour", "time_bucket", "origin_country", "icao24").agg(
-            F.sum("n").alias("n"), F.sum("v_sum").alias("v_sum"), F.sum("v_n").alias("v_n")
-        )
-        fresh = aggregate_members(members).withColumn("hour", _hour_key("time_bucket"))
+        touched = reader.parquet(*[f"{members_path}/hour={hour}" for hour in hours]).drop(BATCH)
         (
-            fresh.repartition("hour")
+            aggregate(touched).repartition("hour")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("hour")
-            .parquet(agg_path)
+            .parquet(table_path)
         )
 
     return run
 
 
+def hourly_aggregate(touched: DataFrame) -> DataFrame:
+    """The per-minute aggregate of whole hours, with their ``hour``, from stored member rows."""
+    members = touched.groupBy("hour", "time_bucket", "origin_country", "icao24").agg(
+        F.sum("n").alias("n"), F.sum("v_sum").alias("v_sum"), F.sum("v_n").alias("v_n")
+    )
+    return aggregate_members(members).withColumn("hour", _hour_key("time_bucket"))
+
+
 def start_flights_agg(
     positions: DataFrame,
     members_path: str,
@@ -137,7 +151,7 @@ def start_flights_agg(
     partitions of the aggregate table that it touched.  A rerun of a batch
     replaces its member rows and recomputes the same hours.
     """
-    writer = positions.writeStream.foreachBatch(_flights_agg_writer(members_path, agg_path)).option(
+    writer = positions.writeStream.foreachBatch(hourly_writer(members_path, agg_path, minute_members, hourly_aggregate)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or "10 seconds")

@@ -46,7 +46,7 @@ class IngestError(RuntimeError):
     """A streaming query stopped with an error."""
 
 
-def _spread(batch: DataFrame) -> DataFrame:
+def spread(batch: DataFrame) -> DataFrame:
     """Repartition a micro-batch that arrived in fewer splits than the cluster has cores."""
     target = batch.sparkSession.sparkContext.defaultParallelism
     if batch.rdd.getNumPartitions() < target:
@@ -80,7 +80,7 @@ def start_flight_ingest(
     stamped = stamp_ingestion(messages.select("json_value"))
 
     def prepare(batch: DataFrame) -> DataFrame:
-        rows = parse_positions(_spread(batch), keep=("ingestion_time",)).select(*POSITION_COLUMNS)
+        rows = parse_positions(spread(batch), keep=("ingestion_time",)).select(*POSITION_COLUMNS)
         # Partitioned by UTC day, then batch: readers of a day range prune
         # the rest, and a retried batch replaces only its own folder.
         return rows.withColumn("day", F.date_format(utc_day("ingestion_time"), "yyyy-MM-dd"))
@@ -95,7 +95,7 @@ def start_flight_ingest(
 def _airport_batch_writer(airports_path: str, runways_path: str, log_path: str):
     def run(pages: DataFrame, batch_id: int) -> None:
         # The parsed documents feed two tables; keep them for the second write.
-        docs = parse_airport_feed(_spread(pages)).persist()
+        docs = parse_airport_feed(spread(pages)).persist()
         try:
             tables = {
                 "airports": (airports_path, flatten_airports(docs).select(*AIRPORT_COLUMNS)),
@@ -179,7 +179,7 @@ def start_enriched_publish(
     columns = ["record_id", *PARSED_POSITION_COLUMNS]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_positions(parse_positions(_spread(batch), keep=("record_id",)), columns)
+        clean = clean_positions(parse_positions(spread(batch), keep=("record_id",)), columns)
         publish(to_records(enrich_positions(clean, registry, columns=columns), key="icao24"), target, batch_id)
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
