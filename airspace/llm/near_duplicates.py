@@ -20,9 +20,8 @@ from airspace.sources.tables import read_table
 RUN = 1 << 15
 #: Fingerprints in a tile, and compared with it at a time.
 TILE, STRIP = 4096, 256
-#: A fingerprint's bits are counted in this many equal parts.
+#: Fingerprints are cut into at least this many parts, so a part has at most 65,536 values.
 PARTS = 4
-_BASE = 64 // PARTS + 1
 
 
 def simhash(words: list[bytes], shingle: int) -> int:
@@ -59,22 +58,13 @@ def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str =
     return rows.mapInArrow(hashed, f"key {kind}, fp long").withColumnRenamed("key", key)
 
 
-def _signature(fp: Column) -> Column:
-    """The population counts of a fingerprint's parts, as the digits of one number."""
-    width = 64 // PARTS
-    code = F.lit(0)
-    for part in range(PARTS):
-        bits = F.shiftrightunsigned(fp, part * width).bitwiseAND(F.lit((1 << width) - 1))
-        code = code * _BASE + F.bit_count(bits)
-    return code.cast("int")
-
-
-def _later_steps(radius: int) -> list[int]:
-    """Signature differences that fingerprints within ``radius`` can have, each pair of signatures once."""
-    steps = itertools.product(range(-radius, radius + 1), repeat=PARTS)
-    near = [s for s in steps if sum(map(abs, s)) <= radius]
-    codes = [sum(d * _BASE ** (PARTS - 1 - i) for i, d in enumerate(s)) for s in near]
-    return sorted(c for c in codes if c > 0)
+def _parts(fp: Column, count: int) -> Column:
+    """A fingerprint's bits in ``count`` parts, each as one number that also tells which part it is."""
+    cuts = [64 * i // count for i in range(count + 1)]
+    return F.array(*[
+        F.shiftrightunsigned(fp, start).bitwiseAND(F.lit((1 << (end - start)) - 1)) * count + i
+        for i, (start, end) in enumerate(itertools.pairwise(cuts))
+    ])
 
 
 class _Tile:
@@ -131,28 +121,29 @@ class _Tile:
 def close_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fp`` at most ``radius`` bits apart.
 
-    Two fingerprints within the radius differ by no more than it in the
-    population counts of their parts, added up.  So fingerprints are dealt
-    into tiles by these counts, and a tile is compared only with tiles whose
-    counts are near enough.  Fingerprints with frequent counts fill several
-    tiles.  Within a tile every pair is compared exactly, but a link is given
-    only if others do not already connect the two, so a dense group of n
-    fingerprints gives about n links.
+    Cut into more parts than the radius has bits, two such fingerprints share a
+    part.  So only fingerprints with an equal part meet, about 1 in 16,000 of
+    random pairs for a radius of 3.  A group too large for one tile is dealt into
+    tiles by population count, and a tile is compared only with tiles whose
+    counts are within the radius.  Within a tile every pair is compared exactly,
+    but a link is given only if others do not already connect the two, so a
+    dense group of n fingerprints gives about n links.
     """
-    signed = prints.select("fp", _signature(F.col("fp")).alias("sig"))
-    # At most 17^4 = 83,521 rows for any input, so this table can always be broadcast.
-    tiles = F.broadcast(
-        signed.groupBy("sig").count().select(F.col("sig").alias("at"), F.ceil(F.col("count") / TILE).alias("tiles"))
-    )
-    steps = F.array(*[F.lit(s) for s in [0, *_later_steps(radius)]])
+    count = max(PARTS, radius + 1)
+    split = prints.select("fp", F.explode(_parts(F.col("fp"), count)).alias("part"))
+    # At most 65,536 values for each part, whatever the input, so this table can always be broadcast.
+    groups = split.groupBy("part").count().where("count > 1")
+    groups = F.broadcast(groups.select("part", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")))
+    ones = F.when(F.col("tiles") > 1, F.bit_count("fp")).otherwise(0)
+    later = F.when(F.col("tiles") > 1, F.sequence(F.lit(0), F.lit(radius))).otherwise(F.array(F.lit(0)))
     own = F.pmod(F.xxhash64("fp"), F.col("tiles")).cast("int")
     sent = (
-        signed.select("fp", "sig", F.explode(steps).alias("step"))
-        .withColumn("at", F.col("sig") + F.col("step"))
-        .join(tiles, "at")
+        split.join(groups, "part")
+        .select("fp", "part", "tiles", ones.alias("ones"), F.explode(later).alias("step"))
         .withColumn("own", F.when(F.col("step") == 0, own).otherwise(F.lit(-1)))
-        # To every tile of a later signature; in its own, to its tile and those after it.
-        .select("fp", "at", "own", F.explode(F.sequence(F.greatest("own", F.lit(0)), F.col("tiles").cast("int") - 1)).alias("tile"))
+        .withColumn("at", F.col("part") * 128 + F.col("ones") + F.col("step"))
+        # To every tile of a later population count; in its own, to its tile and those after it.
+        .select("at", "own", F.explode(F.sequence(F.greatest("own", F.lit(0)), F.col("tiles") - 1)).alias("tile"), "fp")
         .select("at", "tile", (F.col("tile") != F.col("own")).alias("visits"), "fp")
     )
 
