@@ -16,8 +16,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Pieces remembered before an encoder starts afresh; about 60 MB.
-REMEMBERED = 400_000
+#: Bytes of remembered pieces and ids at which an encoder starts afresh.
+REMEMBERED_BYTES = 64 << 20
+#: Longer pieces hardly recur and are not remembered; in some scripts a whole text is one piece.
+LONG_PIECE = 64
+#: What Python keeps for a remembered piece besides its characters and ids.
+_ENTRY_BYTES = 150
 #: Characters handed to the tokenizer library in one call.
 CALL_CHARS = 1 << 18
 #: UTF-8 bytes of whole texts encoded together.
@@ -49,6 +53,7 @@ class Encoder:
     def __init__(self, path: str):
         self.sentencepiece = path.endswith(".model")
         self._known: dict[str, bytes] = {}
+        self._held = 0
         if self.sentencepiece:
             import sentencepiece
 
@@ -88,11 +93,19 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, packed little-endian in ``self.dtype``; a null text has none."""
         cut = [self.pieces(t) if t else [] for t in texts]
-        if len(self._known) > REMEMBERED:
+        if self._held > REMEMBERED_BYTES:
             self._known.clear()
-        self._learn(set().union(*cut).difference(self._known))
+            self._held = 0
+        new = set().union(*cut).difference(self._known)
+        self._learn(new)
         known = self._known.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in cut]
+        found = [b"".join(map(known, pieces)) for pieces in cut]
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del self._known[piece]
+            else:
+                self._held += 4 * len(piece) + len(known(piece)) + _ENTRY_BYTES
+        return found
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow column, encoded in batches of about equal bytes."""

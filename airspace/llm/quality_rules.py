@@ -3,12 +3,16 @@
 A vocabulary learnt from ordinary text needs more tokens for shouting, symbol
 noise or mangled encodings, falls back to bytes for characters it does not
 know, and repeats tokens where a text is a list or boilerplate.  What is
-ordinary differs by language, so each language has its own bands.
+ordinary differs by language, so each language has its own bands.  Those of a
+language with few texts lean on the bands of its script.
 """
 
 from __future__ import annotations
 
+import functools
 import os
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,15 +33,16 @@ REPEAT = 8
 #: Tokens whose entropy is taken together; whole texts would differ by length alone.
 SPAN = 64
 
-#: Per measure: the narrowest interquartile range to assume, and how many of
-#: these ranges a text may lie below and above its language's median.
+#: Per measure: the narrowest interquartile range to assume in a language and in
+#: a script, whose languages differ, and how many such ranges a text may lie
+#: below and above the median.
 BANDS = {
-    "chars_per_token": (0.05, 8.0, 8.0),
-    "byte_share": (0.01, float("inf"), 20.0),
-    "token_entropy": (0.06, 4.0, 8.0),
+    "chars_per_token": (0.05, 0.3, 8.0, 8.0),
+    "byte_share": (0.01, 0.01, float("inf"), 20.0),
+    "token_entropy": (0.06, 0.06, 4.0, 8.0),
 }
-#: Different texts a language needs before its texts are judged by bands.
-MIN_TEXTS = 30
+#: Texts of a language that weigh as much as its script.
+WEIGHT = 30
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -57,24 +62,46 @@ def repeated_lines(text: str) -> int:
 
 
 def token_entropy(ids: np.ndarray) -> float | None:
-    """Mean entropy in bits over consecutive spans of ``SPAN`` ids; None for a shorter text."""
-    spans = len(ids) // SPAN
-    if not spans:
+    """Mean entropy in bits over spans of ``SPAN`` ids; the last one reaches back to be full.
+
+    A shorter text is one span, and loses as many bits to repeats as it would in a full one.
+    """
+    if not len(ids):
         return None
-    rows = np.sort(ids[: spans * SPAN].reshape(spans, SPAN), axis=1)
+    span = min(SPAN, len(ids))
+    full = len(ids) // span * span
+    rows = ids[:full].reshape(-1, span)
+    if full < len(ids):
+        rows = np.concatenate([rows, ids[None, -span:]])
+    rows = np.sort(rows, axis=1)
     new = np.ones(rows.shape, bool)
     new[:, 1:] = rows[:, 1:] != rows[:, :-1]
     counts = np.diff(np.append(np.flatnonzero(new), rows.size))
     return float(np.log2(SPAN) - (counts * np.log2(counts)).sum() / rows.size)
 
 
+@functools.cache
+def _script_of(letter: str) -> str | None:
+    """The first word of a letter's Unicode name, such as LATIN or CJK; None for other characters."""
+    return unicodedata.name(letter, "").partition(" ")[0] or None if letter.isalpha() else None
+
+
+def main_script(text: str) -> str | None:
+    """The script of most letters of a text; None without letters."""
+    found: Counter[str] = Counter()
+    for letter, count in Counter(text).items():
+        if script := _script_of(letter):
+            found[script] += count
+    return min(found, key=lambda script: (-found[script], script), default=None)
+
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def measure_texts(
     docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", lang: str = "lang"
 ) -> DataFrame:
-    """``key``, ``lang``, counts of words, symbols and repeats, and the measures of ``BANDS``.
+    """``key``, ``lang``, ``script``, counts of words, symbols and repeats, and the measures of ``BANDS``.
 
     ``tokenizer`` is a sentencepiece file with byte fallback.  A null or empty
     text has counts of 0 and null measures.
@@ -95,35 +122,51 @@ def measure_texts(
                     len(words), chars, sum(map(plain.count, _SYMBOLS)), repeated_lines(plain), repeated_words(words),
                     chars / len(ids) if len(ids) else None,
                     float(in_bytes[ids].mean()) if len(ids) else None,
-                    token_entropy(ids),
+                    token_entropy(ids), main_script(plain),
                 ))
-            columns = list(zip(*found, strict=True)) or [()] * 8
+            columns = list(zip(*found, strict=True)) or [()] * 9
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("lang"), *[pa.array(c, pa.int64()) for c in columns[:5]],
-                 *[pa.array(c, pa.float64()) for c in columns[5:]]],
-                ["key", "lang", *_COUNTS, *BANDS],
+                 *[pa.array(c, pa.float64()) for c in columns[5:8]], pa.array(columns[8], pa.string())],
+                ["key", "lang", *_COUNTS, *BANDS, "script"],
             )
 
     counts, measures = (", ".join(f"{c} {t}" for c in names) for names, t in ((_COUNTS, "long"), (BANDS, "double")))
-    return rows.mapInArrow(measured, f"key {kinds['key']}, lang {kinds['lang']}, {counts}, {measures}")
+    return rows.mapInArrow(measured, f"key {kinds['key']}, lang {kinds['lang']}, {counts}, {measures}, script string")
+
+
+def _bands(texts: DataFrame, group: str, level: int, *others: Column) -> DataFrame:
+    """Per ``group``: its number of ``texts``, ``others``, and per measure a struct of the ``low`` and ``high`` edge."""
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in BANDS]
+    found = texts.groupBy(group).agg(F.count(F.lit(1)).alias("texts"), *others, *quartiles)
+    edges = {}
+    for name, (*narrowest, below, above) in BANDS.items():
+        low, middle, high = (F.get(name, F.lit(i)) for i in range(3))
+        width = F.greatest(high - low, F.lit(narrowest[level]))
+        edges[name] = F.struct((middle - width * below).alias("low"), (middle + width * above).alias("high"))
+    return found.withColumns(edges)
 
 
 def language_bands(measured: DataFrame) -> DataFrame:
-    """Per language with ``MIN_TEXTS`` different texts or more: ``<measure>_low`` and ``<measure>_high``.
+    """Per language (``of``): ``<measure>_low`` and ``<measure>_high``.
 
-    Texts with equal measures count once, so that many copies of one text do
-    not make it the norm.
+    These lie between the edges of the language and those of its script: n texts
+    of a language weigh n², as quartiles of a few texts say little, and the script
+    weighs ``WEIGHT``².  So verdicts shift little by little as a language grows.  Texts with equal measures count
+    once, so that many copies of one text do not make it the norm.
     """
-    names = list(BANDS)
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in names]
-    apart = measured.select("lang", *names).distinct()
-    found = apart.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), *quartiles).where(F.col("texts") >= MIN_TEXTS)
-    edges: list[Column] = []
-    for name, (narrowest, below, above) in BANDS.items():
-        low, middle, high = (F.get(name, F.lit(i)) for i in range(3))
-        width = F.greatest(high - low, F.lit(narrowest))
-        edges += [(middle - width * below).alias(f"{name}_low"), (middle + width * above).alias(f"{name}_high")]
-    return found.select(F.col("lang").alias("of"), *edges)
+    texts = measured.select("lang", "script", *BANDS).distinct()
+    own = _bands(texts, "lang", 0, F.mode("script", True).alias("script")).alias("own")
+    wide = _bands(texts, "script", 1).alias("wide")
+    both = own.join(wide, F.col("own.script").eqNullSafe(F.col("wide.script")), "left")
+    weight = F.col("own.texts") * F.col("own.texts").cast("double")
+    edges = []
+    for name in BANDS:
+        for edge in ("low", "high"):
+            mine, common = F.col(f"own.{name}.{edge}"), F.col(f"wide.{name}.{edge}")
+            mixed = (mine * weight + common * WEIGHT**2) / (weight + WEIGHT**2)
+            edges.append(mixed.alias(f"{name}_{edge}"))
+    return both.select(F.col("own.lang").alias("of"), *edges)
 
 
 def judge_texts(
@@ -134,7 +177,7 @@ def judge_texts(
     A text fails at once with under 20 words, or with over 30% of its words in
     repeated windows.  Others are kept if every measure lies within the band of
     their language, drawn from the texts of ``docs`` that did not fail.  A null
-    language is a language of its own; rare languages are not held to bands.
+    language is a language of its own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = stored(measure_texts(docs, tokenizer, key, text, lang).withColumn("base_failed", failed), "text-measures")
