@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -80,6 +81,10 @@ def token_entropy(ids: np.ndarray) -> float | None:
     return float(np.log2(SPAN) - (counts * np.log2(counts)).sum() / rows.size)
 
 
+_ASCII = re.compile(r"[\x00-\x7f]+")
+_NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
+
+
 @functools.cache
 def _script_of(letter: str) -> str | None:
     """The first word of a letter's Unicode name, such as LATIN or CJK; None for other characters."""
@@ -88,8 +93,9 @@ def _script_of(letter: str) -> str | None:
 
 def main_script(text: str) -> str | None:
     """The script of most letters of a text; None without letters."""
-    found: Counter[str] = Counter()
-    for letter, count in Counter(text).items():
+    latin = len(text.encode("ascii", "ignore").translate(None, _NO_LETTERS))
+    found = Counter({"LATIN": latin} if latin else {})
+    for letter, count in Counter(_ASCII.sub("", text)).items():
         if script := _script_of(letter):
             found[script] += count
     return min(found, key=lambda script: (-found[script], script), default=None)
