@@ -6,7 +6,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from airspace.llm import encoders, quality_rules
 
@@ -59,3 +61,20 @@ def test_texts_without_spaces_are_not_remembered(file, monkeypatch):
     for text, ids in zip(texts, together, strict=True):
         assert kept.encode([text]) == [ids]
         assert sum(len(piece) + len(ids) for piece, ids in kept._known.items()) < 40_000
+
+
+def test_a_word_is_encoded_once_for_all_marks_after_it():
+    words = encoders.Encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    list(words.encode_column(pa.array(["tower tower. Take-off from tower, tower?!", "tower) tower\ntower: tower;"])))
+    assert [piece for piece in words._known if "tower" in piece] == ["tower"]
+
+
+def test_words_of_a_column_equal_the_library():
+    # Made-up text of letters, marks and signs that change when they are normalised.
+    signs = [*"aZéßİıÅ'sStT.,;:!?#$%&*()|<>-_0٣½  \n\t̸́क़µªΣД日ﬁ;　", "<|endoftext|>", "'ll", "'RE"]
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choices(signs, k=chosen.randrange(30))) for _ in range(5000)] + [None, ""]
+    words = encoders.Encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    got = [np.frombuffer(ids, words.dtype).tolist() for ids in words.encode_column(pa.array(texts).slice(1))]
+    assert got == [library.encode(text or "", add_special_tokens=False).ids for text in texts[1:]]
